@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.operators import funnel
+from growthlens.operators import cohorts, funnel, products, sessions, trends
 from growthlens.sources import tables
 
 # Relative standard deviation of the HyperLogLog sketches behind the approximate counts:
@@ -75,3 +75,89 @@ def approx_funnel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_segmented_funnel_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return (funnel.segmented_funnel(_events(spark, data_dir), ["device_type"], approx_rsd=APPROX_RSD)
             .drop("avg_order_value"))
+
+
+# ---- products -----------------------------------------------------------------------------
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.top_products(_events(spark, data_dir), k=20)
+
+
+def category_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.category_revenue_rank(_events(spark, data_dir))
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_funnel(_events(spark, data_dir))
+
+
+# ---- cohorts -------------------------------------------------------------------------------
+
+def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.user_cohorts(_events(spark, data_dir))
+
+
+def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_sizes(_events(spark, data_dir))
+
+
+def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_sizes(_events(spark, data_dir), approx_rsd=APPROX_RSD)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(_events(spark, data_dir))
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_revenue(_events(spark, data_dir))
+
+
+def cohort_retention_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention_by_device(_events(spark, data_dir))
+
+
+def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.retention_matrix(_events(spark, data_dir), last=10)
+
+
+def retention_matrix_censored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.retention_matrix_censored(_events(spark, data_dir))
+
+
+def retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.retention_curves(_events(spark, data_dir), last=5)
+
+
+def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.retention_summary(_events(spark, data_dir), last=10)
+
+
+# ---- trends and sessions -------------------------------------------------------------------
+
+def weekly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.weekly_kpi_trend(_events(spark, data_dir))
+
+
+def daily_funnel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.daily_funnel_trend(_events(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.daily_active_users(_events(spark, data_dir), approx_rsd=APPROX_RSD)
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.late_event_report(_events(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_summary(_events(spark, data_dir))
+
+
+def session_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_ordered_funnel(_events(spark, data_dir))
+
+
+def heavy_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.heavy_user_report(_events(spark, data_dir), k=20)
