@@ -9,9 +9,11 @@ events table once and runs every report over it (see ``plans.refresh``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from growthlens.operators import cohorts, funnel, products, sessions, trends
-from growthlens.sources import tables
+from growthlens.operators import cohorts, experiments, funnel, products, quality, sessions, trends
+from growthlens.session import new_output_dir
+from growthlens.sources import tables, upload
 
 # Relative standard deviation of the HyperLogLog sketches behind the approximate counts:
 # about 1 % error, so counts stay well within 5 % of the exact value.
@@ -161,3 +163,136 @@ def session_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.heavy_user_report(_events(spark, data_dir), k=20)
+
+
+# ---- experiments ---------------------------------------------------------------------------
+
+def _results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.experiment_results(tables.read_ab_assignment(spark, data_dir),
+                                          tables.read_experiment_registry(spark, data_dir))
+
+
+def ab_arm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.arm_stats(experiments.arm_rows(tables.read_ab_assignment(spark, data_dir)))
+
+
+def ab_srm_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.srm_check(_results(spark, data_dir))
+
+
+def ab_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.conversion_test(_results(spark, data_dir))
+
+
+def ab_wilson_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    arms = experiments.arm_rows(tables.read_ab_assignment(spark, data_dir))
+    params = _results(spark, data_dir).select("experiment_id", "z")
+    return experiments.wilson_intervals(experiments.arm_stats(arms), params)
+
+
+def ab_ci_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.ci_bars(ab_wilson_intervals(spark, data_dir))
+
+
+def ab_cohens_h(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _results(spark, data_dir).select("experiment_id", F.round("cohens_h", 4).alias("cohens_h"))
+
+
+def ab_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _results(spark, data_dir).select("experiment_id", F.round("abs_uplift", 4).alias("absolute_uplift"),
+                                            F.round("rel_uplift", 2).alias("relative_uplift_pct"))
+
+
+def ab_power_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _results(spark, data_dir).select("experiment_id", F.round("conv_power", 4).alias("power"))
+
+
+def ab_welch_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.welch_order_value(_results(spark, data_dir))
+
+
+def ab_mean_diff_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.mean_diff_ci(_results(spark, data_dir))
+
+
+def ab_cohens_d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _results(spark, data_dir).select("experiment_id", F.round("pooled_std", 2).alias("pooled_std"),
+                                            F.round("cohens_d", 4).alias("cohens_d"))
+
+
+def ab_power_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _results(spark, data_dir).select("experiment_id", F.round("aov_power", 4).alias("power"))
+
+
+def ab_mde(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _results(spark, data_dir).select("experiment_id", F.round("mde_effect", 4).alias("mde_effect_size"),
+                                            F.round("mde_dollars", 2).alias("mde_dollars"))
+
+
+def ab_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _results(spark, data_dir).select("experiment_id", "conversion_winner", "aov_winner")
+
+
+def ab_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _results(spark, data_dir).select("experiment_id", "recommendation", "band")
+
+
+def ab_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.metrics_long(_results(spark, data_dir))
+
+
+def aov_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.aov_histogram(experiments.arm_rows(tables.read_ab_assignment(spark, data_dir)))
+
+
+def evaluate_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate every experiment, write the full results table, and return the verdict rows."""
+    path = new_output_dir(spark, "experiment_results")
+    experiments.results_table(_results(spark, data_dir)).write.parquet(path)
+    written = spark.read.parquet(path)
+    return written.select(
+        "experiment_id", F.col("summary.total_users").alias("total_users"), "summary.duration_days",
+        "summary.alpha", "srm.srm_detected", F.col("conversion.p_value").alias("conversion_p_value"),
+        F.col("order_value.p_value").alias("aov_p_value"), "summary.conversion_winner", "summary.aov_winner",
+        "summary.recommendation")
+
+
+# ---- uploads --------------------------------------------------------------------------------
+
+def ab_upload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upload.parse_upload(tables.read_ab_upload_raw(spark, data_dir))
+
+
+def ab_upload_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upload.evaluate_uploads(tables.read_ab_upload_raw(spark, data_dir))
+
+
+# ---- data quality ---------------------------------------------------------------------------
+
+def event_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_constraint_check(_events(spark, data_dir))
+
+
+def ab_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ab_constraint_check(tables.read_ab_assignment(spark, data_dir))
+
+
+def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_verification(_events(spark, data_dir), tables.read_ab_assignment(spark, data_dir))
+
+
+def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_event_report(_events(spark, data_dir))
+
+
+def assignment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.assignment_conflicts(tables.read_ab_assignment(spark, data_dir))
+
+
+def assignment_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.assignment_window_check(tables.read_ab_assignment(spark, data_dir),
+                                           tables.read_experiment_registry(spark, data_dir))
+
+
+def unknown_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_value_report(_events(spark, data_dir), tables.read_ab_assignment(spark, data_dir))

@@ -8,13 +8,13 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from growthlens.session import build_session  # noqa: E402
-
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from growthlens.session import build_session
+
     checkpoints = tempfile.mkdtemp(prefix="growthlens-test-")
     session = build_session("growthlens-tests", master="local[4]", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": checkpoints,
