@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from growthlens.operators import cohorts, experiments, funnel, products, quality, sessions, trends
 from growthlens.session import new_output_dir
-from growthlens.sources import tables, upload
+from growthlens.functions.columns import utc_date
+from growthlens.operators.dedup import first_received
+from growthlens.sources import ingest, landing, tables, upload, writers
 
 # Relative standard deviation of the HyperLogLog sketches behind the approximate counts:
 # about 1 % error, so counts stay well within 5 % of the exact value.
@@ -296,3 +298,49 @@ def assignment_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_value_report(_events(spark, data_dir), tables.read_ab_assignment(spark, data_dir))
+
+
+# ---- ingest and table builds -----------------------------------------------------------------
+
+_EVENT_OUTPUT = ["event_id", "user_id", "session_id", "event_type", "event_timestamp", "product_id", "category",
+                 "revenue", "device_type", "country"]
+
+
+def events_landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.quarantine(tables.read_event_landing(spark, data_dir))
+
+
+def events_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and upsert every landing line; write the table by event date and the quarantine."""
+    out = new_output_dir(spark, "events_landing_ingest")
+    log, lines = _events(spark, data_dir), tables.read_event_landing(spark, data_dir)
+    landing.quarantine(lines).write.parquet(f"{out}/quarantine")
+    table = landing.ingest_all(log, lines).withColumn("event_date", utc_date("event_timestamp"))
+    table.write.partitionBy("event_date").parquet(f"{out}/events")
+    return spark.read.parquet(f"{out}/events").select(*_EVENT_OUTPUT, "received_at")
+
+
+def events_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file ingest that stops after its first file, then resumes to the end."""
+    state = new_output_dir(spark, "events_ingest")
+    lines = tables.read_event_landing(spark, data_dir)
+    ingest.ingest(spark, lines, state, max_files=1)
+    ingest.ingest(spark, lines, state)
+    return ingest.events_table(spark, _events(spark, data_dir), state)
+
+
+def events_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_output_dir(spark, "events_table")
+    return writers.build_events_table(spark, _events(spark, data_dir), path)
+
+
+def ab_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_output_dir(spark, "ab_table")
+    return writers.build_ab_table(spark, tables.read_ab_assignment(spark, data_dir), path)
+
+
+def events_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the clean events as CSV and return what reading the files back gives."""
+    path = new_output_dir(spark, "events_csv")
+    writers.export_events_csv(first_received(_events(spark, data_dir)), path)
+    return writers.read_events_csv(spark, path)

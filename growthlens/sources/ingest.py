@@ -1,0 +1,86 @@
+"""Restartable ingest of landing files, one batch per file.
+
+Each file is processed into its own attempt folder (accepted lines and rejected lines),
+and only then is a commit marker for (file, attempt) written with Spark's own committed
+writer.  A run stopped at any point leaves at most an uncommitted attempt, which is
+never read; a restart skips committed files and redoes the rest in fresh attempts.
+The events table is the clean event log upserted with the lines of the committed
+attempts, so it equals the uninterrupted result after any sequence of stops and
+restarts, and every rejected line appears in exactly one committed quarantine.
+Nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from growthlens.schemas import EVENTS_SCHEMA
+from growthlens.sources import landing as L
+
+COMMIT_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("attempt", T.StringType())])
+
+
+def committed_files(spark: SparkSession, state_dir: str) -> dict[str, str]:
+    """file_name → attempt of every committed file (the earliest attempt id if ever committed twice)."""
+    try:
+        marks = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                 .json(f"{state_dir}/commits").groupBy("file_name").agg(F.min("attempt").alias("attempt")))
+        return {r["file_name"]: r["attempt"] for r in marks.collect()}
+    except AnalysisException:
+        return {}
+
+
+def landing_files(landing: DataFrame) -> list[str]:
+    """Names of the landing files, in the order they are applied."""
+    return [r[0] for r in landing.select("file_name").distinct().orderBy("file_name").collect()]
+
+
+def ingest_file(spark: SparkSession, landing: DataFrame, file_name: str, state_dir: str) -> str:
+    """Stage one file's accepted and rejected lines in a fresh attempt, then commit it."""
+    attempt = uuid.uuid4().hex
+    lines = landing.where(F.col("file_name") == file_name)
+    L.accepted(lines).write.mode("errorifexists").parquet(f"{state_dir}/staged/{attempt}")
+    L.quarantine(lines).write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{attempt}")
+    (spark.createDataFrame([(file_name, attempt)], COMMIT_SCHEMA).coalesce(1)
+     .write.mode("errorifexists").json(f"{state_dir}/commits/{attempt}"))
+    return attempt
+
+
+def ingest(spark: SparkSession, landing: DataFrame, state_dir: str, max_files: int | None = None) -> list[str]:
+    """Apply the not yet committed files in file_name order; at most ``max_files`` in this run."""
+    done = committed_files(spark, state_dir)
+    todo = [f for f in landing_files(landing) if f not in done]
+    if max_files is not None:
+        todo = todo[:max_files]
+    return [ingest_file(spark, landing, f, state_dir) for f in todo]
+
+
+def _committed_frame(spark: SparkSession, state_dir: str, kind: str, schema: T.StructType) -> DataFrame:
+    attempts = sorted(committed_files(spark, state_dir).values())
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{state_dir}/{kind}/{a}" for a in attempts])
+
+
+def _accepted_schema() -> T.StructType:
+    return T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+                        + [T.StructField(f.name, f.dataType, True) for f in EVENTS_SCHEMA.fields])
+
+
+QUARANTINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                                  T.StructField("reason", T.StringType())])
+
+
+def events_table(spark: SparkSession, event_log: DataFrame, state_dir: str) -> DataFrame:
+    """The events table after the committed files: the clean log upserted with their lines."""
+    return L.upsert(event_log, _committed_frame(spark, state_dir, "staged", _accepted_schema()))
+
+
+def quarantine_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Rejected lines of the committed files, each exactly once."""
+    return _committed_frame(spark, state_dir, "quarantine", QUARANTINE_SCHEMA)
