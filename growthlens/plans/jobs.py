@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.operators import cohorts, experiments, funnel, products, quality, sessions, trends
+from growthlens.operators import (cohorts, experiment_events, experiments, funnel, products, quality, sessions,
+                                  trends)
+from growthlens.plans import adhoc, refresh
 from growthlens.session import new_output_dir
 from growthlens.functions.columns import utc_date
 from growthlens.operators.dedup import first_received
@@ -344,3 +346,26 @@ def events_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_dir(spark, "events_csv")
     writers.export_events_csv(first_received(_events(spark, data_dir)), path)
     return writers.read_events_csv(spark, path)
+
+
+# ---- experiments joined to the clickstream ---------------------------------------------------
+
+def experiment_funnel_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_events.experiment_funnel_by_arm(tables.read_ab_assignment(spark, data_dir),
+                                                      _events(spark, data_dir))
+
+
+def experiment_conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_events.experiment_conversion_by_device(tables.read_ab_assignment(spark, data_dir),
+                                                             _events(spark, data_dir))
+
+
+# ---- scheduled refresh and ad-hoc SQL --------------------------------------------------------
+
+def growth_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.refresh(spark, _events(spark, data_dir), tables.read_ab_assignment(spark, data_dir),
+                           tables.read_experiment_registry(spark, data_dir), new_output_dir(spark, "growth_report"))
+
+
+def ad_hoc_parameterised_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adhoc.ad_hoc_parameterised_query(spark, data_dir)
