@@ -35,7 +35,7 @@ def event_constraint_check(event_log: DataFrame) -> DataFrame:
     """Rows of the raw event log breaking each rule of the events schema (all seven rules)."""
     et, rev = F.col("event_type"), F.col("revenue")
     row_rules = event_log.agg(
-        F.count(F.lit(1)).alias("_rows"),
+        (F.count(F.lit(1)) - F.count_distinct("event_id")).alias("duplicate_event_id"),
         _count_if(F.col("user_id").isNull() | F.col("session_id").isNull() | et.isNull()
                   | F.col("event_timestamp").isNull()).alias("null_required"),
         _count_if(~F.coalesce(et.isin(*STAGE_NAMES), F.lit(False))).alias("unknown_event_type"),
@@ -45,31 +45,27 @@ def event_constraint_check(event_log: DataFrame) -> DataFrame:
         _count_if((F.length("user_id") > MAX_ID_LENGTH) | (F.length("session_id") > MAX_ID_LENGTH)
                   | (F.length("event_type") > MAX_ID_LENGTH) | (F.length("device_type") > MAX_DEVICE_LENGTH))
         .alias("over_length"))
-    ids = event_log.groupBy("event_id").agg(F.count(F.lit(1)).alias("c")).agg(
-        F.sum(F.col("c") - 1).alias("duplicate_event_id"))
-    return _rules_to_rows(row_rules.join(ids, how="left"), EVENT_RULES)
+    return _rules_to_rows(row_rules, EVENT_RULES)
 
 
 def ab_constraint_check(assignments: DataFrame) -> DataFrame:
     """Rows of the raw assignments breaking each rule of the A/B schema (all six rules)."""
     conv, val = F.col("converted"), F.col("order_value")
     row_rules = assignments.agg(
+        (F.count(F.lit(1)) - F.count_distinct("experiment_id", "user_id")).alias("duplicate_user"),
         _count_if(~F.coalesce(F.col("group_name").isin(*ARMS), F.lit(False))).alias("bad_group"),
         _count_if(~F.coalesce(conv.isin(0, 1), F.lit(False))).alias("bad_converted"),
         _count_if((conv == 1) & val.isNull()).alias("converter_without_value"),
         _count_if((conv == 0) & val.isNotNull()).alias("value_without_conversion"),
         _count_if(val < 0).alias("value_out_of_range"))
-    dups = assignments.groupBy("experiment_id", "user_id").agg(F.count(F.lit(1)).alias("c")).agg(
-        F.sum(F.col("c") - 1).alias("duplicate_user"))
-    return _rules_to_rows(row_rules.join(dups, how="left"), AB_RULES)
+    return _rules_to_rows(row_rules, AB_RULES)
 
 
 def load_verification(event_log: DataFrame, assignments: DataFrame) -> DataFrame:
     """One row: distinct event ids, assignment rows, distinct users in the events."""
-    ev = event_log.agg(F.count_distinct("event_id").alias("events_rows"),
-                       F.count_distinct("user_id").alias("unique_users"))
-    ab = assignments.agg(F.count(F.lit(1)).alias("ab_rows"))
-    return ev.join(ab, how="left").select("events_rows", "ab_rows", "unique_users")
+    ab_rows = assignments.agg(F.count(F.lit(1))).scalar()
+    return event_log.agg(F.count_distinct("event_id").alias("events_rows"), ab_rows.alias("ab_rows"),
+                         F.count_distinct("user_id").alias("unique_users"))
 
 
 def duplicate_event_report(event_log: DataFrame) -> DataFrame:
