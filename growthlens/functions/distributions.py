@@ -20,13 +20,11 @@ from statistics import NormalDist
 import numpy as np
 
 _SQRT2 = math.sqrt(2.0)
-_erfc = np.frompyfunc(math.erfc, 1, 1)
-_inv_norm = np.frompyfunc(NormalDist().inv_cdf, 1, 1)
 SIMPSON_INTERVALS = 800
 
 
 def erfc(x) -> np.ndarray:
-    return _erfc(np.asarray(x, dtype=float)).astype(float)
+    return np.frompyfunc(math.erfc, 1, 1)(np.asarray(x, dtype=float)).astype(float)
 
 
 def norm_cdf(x) -> np.ndarray:
@@ -43,7 +41,7 @@ def norm_ppf(p) -> np.ndarray:
     ok = (p > 0) & (p < 1)
     out = np.full(p.shape, np.nan)
     if ok.any():
-        out[ok] = _inv_norm(p[ok]).astype(float)
+        out[ok] = np.frompyfunc(NormalDist().inv_cdf, 1, 1)(p[ok]).astype(float)
     return out
 
 

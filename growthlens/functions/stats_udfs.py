@@ -8,12 +8,17 @@ rows whatever the size of the input.  NaN results come back as NULL.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import growthlens
 from growthlens.functions import distributions as D
 
+# Ship the package's code with the UDFs, so Python workers need not have it installed.
+cloudpickle.register_pickle_by_value(growthlens)
+
 
 @F.pandas_udf(T.DoubleType())
 def _chi2_sf_1df(x: pd.Series) -> pd.Series:
