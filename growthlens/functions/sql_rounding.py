@@ -1,4 +1,4 @@
-"""Exact half-away-from-zero rounding of ratios, as DuckDB SQL text for the reference queries.
+"""Exact half-away-from-zero rounding of ratios, as DuckDB SQL text for the reference SQL of the reports.
 
 DuckDB divides decimals in double precision, so a tie such as 301.90 / 4 = 75.475 would
 round down there.  These expressions round the exact rational value with integer

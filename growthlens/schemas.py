@@ -24,7 +24,7 @@ STAGE_NAMES = [name for _, name in FUNNEL_STAGES]
 DEVICE_TYPES = ["desktop", "mobile", "tablet"]
 ARMS = ["control", "treatment"]
 
-# Raw collector log: the reference columns plus the time the collector stored the row.
+# Raw collector log: the ten event columns plus the time the collector stored the row.
 EVENT_LOG_SCHEMA = T.StructType([
     _f("event_id", T.LongType(), False),
     _f("user_id", T.StringType(), False),
