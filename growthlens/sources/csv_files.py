@@ -58,7 +58,3 @@ def read_upload_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = read_csv_text(spark, path, columns)
     return raw.select(F.regexp_extract("file_name", r"([^/]+?)(\.csv)?$", 1).alias("upload_id"), "line_no", *columns)
 
-
-def append_events(events: DataFrame, table_path: str) -> None:
-    """Append rows to an events table folder partitioned by event_date (adds files only)."""
-    events.write.mode("append").partitionBy("event_date").parquet(table_path)
