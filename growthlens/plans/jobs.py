@@ -318,7 +318,7 @@ def events_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     log, lines = _events(spark, data_dir), tables.read_event_landing(spark, data_dir)
     landing.quarantine(lines).write.parquet(f"{out}/quarantine")
     table = landing.ingest_all(log, lines).withColumn("event_date", utc_date("event_timestamp"))
-    table.write.partitionBy("event_date").parquet(f"{out}/events")
+    writers.rebalanced(table, ["event_date"]).write.partitionBy("event_date").parquet(f"{out}/events")
     return spark.read.parquet(f"{out}/events").select(*_EVENT_OUTPUT, "received_at")
 
 
