@@ -5,9 +5,10 @@ S = sqrt(V/ν), V ~ χ²(ν) and Z standard normal, T' = (Z + δ)/S is noncentra
 
     P(T' ≤ x) = E[Φ(x·S − δ)],
 
-an expectation over the narrow, smooth density of S.  It is integrated by Simpson's rule
-on 1 ± 10/√(2ν) (clipped at 0), with the density normalised numerically, which keeps the
-evaluation stable for any ν ≥ 1 including fractional Welch degrees of freedom.
+an expectation over the narrow density of S.  It is integrated by Simpson's rule over
+S in 1 ± 10/√(2ν) (clipped at 0), on nodes even in S^(1/4), with the density normalised
+numerically, which keeps the evaluation accurate for any ν ≥ 1 including fractional
+Welch degrees of freedom close to 1.
 Quantiles and the minimum detectable effect are found by bisection.  Everything is
 vectorised over rows; the callers hand in one row per experiment.
 """
@@ -53,26 +54,31 @@ def chi2_sf_1df(x) -> np.ndarray:
 
 
 class _ChiGrid:
-    """Simpson nodes and normalised weights of S = sqrt(χ²(ν)/ν), one row per ν."""
+    """Simpson nodes and normalised weights of S = sqrt(χ²(ν)/ν), one row per ν.
+
+    The nodes are spaced evenly in r = S^(1/4): the density of S behaves like S^(ν-1) at
+    0, a cusp for fractional ν just above 1 (Welch degrees of freedom), while the density
+    of r behaves like r^(4ν-1), smooth enough for Simpson's rule.
+    """
 
     def __init__(self, nu, n: int = SIMPSON_INTERVALS):
         nu = np.asarray(nu, dtype=float).reshape(-1)
         self.valid = np.isfinite(nu) & (nu >= 1)
         nu_ok = np.where(self.valid, nu, 1.0)[:, None]
         half = 10.0 / np.sqrt(2.0 * nu_ok)
-        lo = np.maximum(1.0 - half, 0.0)
-        hi = 1.0 + half
+        lo = np.maximum(1.0 - half, 0.0) ** 0.25
+        hi = (1.0 + half) ** 0.25
         k = np.arange(n + 1)[None, :]
-        s = lo + (hi - lo) * k / n
+        r = lo + (hi - lo) * k / n
         with np.errstate(divide="ignore", invalid="ignore"):
-            logf = np.where(s > 0, (nu_ok - 1.0) * np.log(np.where(s > 0, s, 1.0)), np.where(nu_ok == 1.0, 0.0, -np.inf))
-            logf = logf - nu_ok * s * s / 2.0
+            logf = np.where(r > 0, (4.0 * nu_ok - 1.0) * np.log(np.where(r > 0, r, 1.0)), -np.inf)
+            logf = logf - nu_ok * r ** 8 / 2.0
         logf = logf - np.max(logf, axis=1, keepdims=True)
         coef = np.ones(n + 1)
         coef[1:-1:2] = 4.0
         coef[2:-1:2] = 2.0
         w = coef[None, :] * np.exp(logf)
-        self.s = s
+        self.s = r ** 4
         self.w = w / w.sum(axis=1, keepdims=True)
 
     def cdf(self, x, delta=0.0) -> np.ndarray:
