@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from growthlens.functions import columns as C
 from growthlens.functions.sql_rounding import ratio_sql
+from growthlens.operators import experiments
 from growthlens.operators.dedup import CLEAN_EVENTS_SQL, first_assignment, first_received
+from growthlens.operators.experiments import DEFAULT_SPLIT
 from growthlens.schemas import ARMS, FUNNEL_STAGES, MONEY_SUM
 
 _STAGE_COLUMNS = ["visitors", "cart_users", "checkout_users", "buyers"]
@@ -86,6 +88,27 @@ def experiment_conversion_by_device(assignments: DataFrame, events: DataFrame) -
         .withColumn("conv_rate", C.ratio("conversions", "users", 4)))
 
 
+def srm_by_device(assignments: DataFrame, events: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+    """Sample-ratio check per (experiment, device at assignment), to locate where an imbalance comes from.
+
+    A split that holds overall but fails on one device points at a device-specific
+    assignment or logging bug.  Arm sizes are kept first assignments; the planned split
+    comes from the registry (0.5 when absent).
+    """
+    rows = device_at_assignment(kept_assignments(assignments), events)
+    counts = rows.groupBy("experiment_id", "device").agg(
+        F.count(F.when(F.col("arm") == "control", F.lit(1))).alias("n_control"),
+        F.count(F.when(F.col("arm") == "treatment", F.lit(1))).alias("n_treatment"))
+    if registry is not None:
+        counts = counts.join(registry.select("experiment_id", "expected_split"), "experiment_id", "left")
+    else:
+        counts = counts.withColumn("expected_split", F.lit(None).cast("double"))
+    counts = counts.withColumn("expected_split", F.coalesce("expected_split", F.lit(DEFAULT_SPLIT)))
+    return experiments.srm_from_counts(counts).select(
+        "experiment_id", "device", "n_control", "n_treatment", "expected_split",
+        F.round("chi2", 4).alias("chi2"), "p_value", "srm_detected")
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------------
 
 _KEPT_SQL = """,

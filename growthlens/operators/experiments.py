@@ -89,6 +89,22 @@ def with_parameters(stats: DataFrame, registry: DataFrame | None, key: str = "ex
             .withColumn("duration_days", F.coalesce("duration_days", F.lit(DEFAULT_DURATION_DAYS)).cast("int")))
 
 
+def srm_from_counts(counts: DataFrame) -> DataFrame:
+    """Add chi2, p_value (4 decimals) and srm_detected to rows with n_control, n_treatment, expected_split.
+
+    Chi-square goodness of fit of the two arm sizes against the planned split; NULL when
+    the split is degenerate or there are no rows.
+    """
+    n_c, n_t = F.col("n_control").cast("double"), F.col("n_treatment").cast("double")
+    s = F.coalesce(F.col("expected_split"), F.lit(DEFAULT_SPLIT))
+    n = n_c + n_t
+    chi2 = F.when((s > 0) & (s < 1) & (n > 0),
+                  F.pow(n_c - n * s, 2) / (n * s) + F.pow(n_t - n * (1 - s), 2) / (n * (1 - s)))
+    return (counts.withColumn("chi2", chi2).withColumn("_p", S.chi2_sf_1df(F.col("chi2")))
+            .withColumn("p_value", F.round("_p", 4))
+            .withColumn("srm_detected", F.col("_p") < SRM_P_THRESHOLD).drop("_p"))
+
+
 def _div(a: Column, b: Column) -> Column:
     return F.when(b != 0, a / b)
 

@@ -355,6 +355,15 @@ def experiment_funnel_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
                                                       _events(spark, data_dir))
 
 
+def experiment_srm_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_events.srm_by_device(tables.read_ab_assignment(spark, data_dir), _events(spark, data_dir),
+                                           tables.read_experiment_registry(spark, data_dir))
+
+
+def cohort_retention_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention_by_country(_events(spark, data_dir))
+
+
 def experiment_conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_events.experiment_conversion_by_device(tables.read_ab_assignment(spark, data_dir),
                                                              _events(spark, data_dir))
