@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,32 +33,31 @@ def session_summary(events: DataFrame) -> DataFrame:
 def session_ordered_funnel(events: DataFrame) -> DataFrame:
     """Sessions passing the stages in time order: t1 = first page view, t_k = first stage-k event at or after t_(k-1).
 
-    Each step is an aggregate of one stage's events joined to one row per session that
-    reached the previous step, so a session with a huge number of events never has to
-    sit in one window partition; partial aggregation and adaptive skew-join splitting
-    handle hot sessions.  The deduplicated stage events keep the same columns in every
-    branch, so Spark reuses one shuffle of them for all four steps.
+    Each step is an inner join of one stage's events to the sessions that reached the
+    previous step (one row each), then a per-session minimum.  Inner joins let adaptive
+    execution split a session with a huge number of events across tasks, and partial
+    aggregation shrinks it before the shuffle; no session's events ever sit in one window
+    partition.  Every step's count reads the same (session_id, t) table the next step
+    joins, so Spark computes each step's shuffles once and reuses them.
     """
     staged = (first_received(events).where(C.is_stage())
               .select("session_id", C.stage_order().alias("stage"), "event_timestamp"))
     reached = (staged.where(F.col("stage") == 1).groupBy("session_id")
                .agg(F.min("event_timestamp").alias("t")))
-    counts = [reached.select(F.lit(1).alias("stage_order"), F.count(F.lit(1)).alias("sessions"))]
+    counts = [reached.agg(F.lit(1).alias("stage_order"), F.count("t").alias("sessions"))]
     for order in range(2, len(FUNNEL_STAGES) + 1):
-        step = staged.where(F.col("stage") == order).join(reached, "session_id")
-        reached = (step.where(F.col("event_timestamp") >= F.col("t")).groupBy("session_id")
-                   .agg(F.min("event_timestamp").alias("t")))
-        counts.append(reached.select(F.lit(order).alias("stage_order"), F.count(F.lit(1)).alias("sessions")))
-    all_counts = counts[0]
-    for c in counts[1:]:
-        all_counts = all_counts.unionByName(c)
+        step = staged.where(F.col("stage") == order).select("session_id", F.col("event_timestamp").alias("ts"))
+        reached = (step.join(reached, "session_id").where(F.col("ts") >= F.col("t"))
+                   .groupBy("session_id").agg(F.min("ts").alias("t")))
+        counts.append(reached.agg(F.lit(order).alias("stage_order"), F.count("t").alias("sessions")))
+    all_counts = reduce(DataFrame.unionByName, counts)
     w = Window.orderBy("stage_order")
     first = F.first("sessions").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    prev = F.lag("sessions").over(w)
+    prev_sessions = F.lag("sessions").over(w)
     return all_counts.select(
         F.col("stage_order").cast("int").alias("stage_order"), C.stage_name("stage_order").alias("stage_name"),
         F.col("sessions").cast("bigint").alias("sessions"),
-        F.when(F.col("stage_order") == 1, F.lit(100.0)).otherwise(C.pct("sessions", prev)).alias("step_conv_pct"),
+        F.when(F.col("stage_order") == 1, F.lit(100.0)).otherwise(C.pct("sessions", prev_sessions)).alias("step_conv_pct"),
         C.pct("sessions", first).alias("overall_conv_pct")).orderBy("stage_order")
 
 
