@@ -1,8 +1,10 @@
 """Caller-supplied SQL with named parameters over the clean events and the A/B table.
 
-The text runs through ``spark.sql(sql, args=...)``: parameters are bound as literals by
-Spark's parser (no string formatting, so no injection), and the statement is planned by
-Catalyst like any other query.  The views it can read are registered per call.
+The text runs through ``spark.sql(sql, args=..., **views)``: ``:name`` parameters are
+bound as literals by Spark's parser (no string formatting of values, so no injection),
+and ``{events}`` / ``{ab_test}`` refer to the DataFrames passed in, which PySpark exposes
+under private view names for the duration of the call, so the caller's catalog is never
+touched.  The statement is planned by Catalyst like any other query.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from growthlens.sources.writers import split_assignments
 ARM_REVENUE_SQL = """
 SELECT a.experiment_id, a.group_name, count(DISTINCT e.user_id) AS users, count(*) AS events,
        CAST(sum(e.revenue) AS DECIMAL(18,2)) AS revenue
-FROM events e JOIN ab_test a ON e.user_id = a.user_id
+FROM {events} e JOIN {ab_test} a ON e.user_id = a.user_id
 WHERE e.event_type = :event_type AND e.event_timestamp >= :since AND e.event_timestamp >= a.assigned_at
 GROUP BY a.experiment_id, a.group_name
 """
@@ -27,10 +29,8 @@ ARM_REVENUE_ARGS = {"event_type": "purchase", "since": dt.datetime(2025, 1, 1, t
 
 
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None, views: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Register ``views`` under their names and run ``sql`` with named parameters ``args``."""
-    for name, df in (views or {}).items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    """Run ``sql`` with named parameters ``args``; ``{name}`` in the text refers to ``views[name]``."""
+    return spark.sql(sql, args=args or {}, **(views or {}))
 
 
 def standard_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

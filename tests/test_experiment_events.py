@@ -18,7 +18,7 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
 
 
 def test_parameters_are_bound_not_formatted(spark, odd_dir):
-    sql = "SELECT count(*) AS n FROM events WHERE event_type = :t"
+    sql = "SELECT count(*) AS n FROM {events} WHERE event_type = :t"
     views = adhoc.standard_views(spark, odd_dir)
     n = adhoc.run_sql(spark, sql, {"t": "purchase"}, views).first().n
     # A value that would break out of a quoted literal if it were pasted into the text.
