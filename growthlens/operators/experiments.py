@@ -15,7 +15,7 @@ never fails the job; evaluating experiments together equals evaluating each alon
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions import stats_udfs as S
@@ -204,11 +204,18 @@ def conversion_test(results: DataFrame) -> DataFrame:
                           (F.col("conv_p") < F.col("alpha")).alias("is_significant"))
 
 
-def wilson_intervals(arm_table: DataFrame, params: DataFrame) -> DataFrame:
-    """Per (experiment, arm): rate and Wilson score interval at z = Φ⁻¹(1 − α/2)."""
-    df = arm_table.join(params, "experiment_id")
+def wilson_intervals(results: DataFrame) -> DataFrame:
+    """Per (experiment, arm) with rows: rate and Wilson score interval at z = Φ⁻¹(1 − α/2).
+
+    Built from the evaluated one-row-per-experiment frame (arm sizes, conversions and z),
+    so it adds no pass over the assignments.
+    """
+    arms = F.explode(F.array(
+        F.struct(F.lit("control").alias("arm"), F.col("n_c").alias("n"), F.col("conv_c").alias("k")),
+        F.struct(F.lit("treatment").alias("arm"), F.col("n_t").alias("n"), F.col("conv_t").alias("k"))))
+    df = results.select("experiment_id", "z", arms.alias("a")).select("experiment_id", "z", "a.*").where(F.col("n") > 0)
     n = F.col("n").cast("double")
-    p = F.col("conversions") / n
+    p = F.col("k") / n
     z2 = F.col("z") * F.col("z")
     centre = (p + z2 / (2 * n)) / (1 + z2 / n)
     half = F.col("z") / (1 + z2 / n) * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n))
@@ -283,7 +290,8 @@ def aov_histogram(arms: DataFrame, bins: int = 40, key: str = "experiment_id") -
     """Density histogram of converters' values per (experiment, arm): equal-width bins over the experiment range.
 
     The per-experiment range is an aggregate joined back to the values (one row per
-    experiment), so no experiment's values ever gather in one task.
+    experiment), so no experiment's values ever gather in one task; an arm's value count
+    is the sum of its (at most 40) bin counts.
     """
     values = arms.where(F.col("value").isNotNull())
     bounds = values.groupBy(key).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
@@ -300,12 +308,12 @@ def aov_histogram(arms: DataFrame, bins: int = 40, key: str = "experiment_id") -
     b = F.when((b < bins) & (F.col("value") >= edge(b + 1)), b + 1).when((b > 1) & (F.col("value") < edge(b)), b - 1).otherwise(b)
     binned = values.join(bounds, key).select(key, "arm", b.alias("bin"), "lo", "width")
     counts = binned.groupBy(key, "arm", "bin", "lo", "width").agg(F.count(F.lit(1)).alias("bin_count"))
-    arm_n = values.groupBy(key, "arm").agg(F.count(F.lit(1)).alias("arm_n"))
-    return counts.join(arm_n, [key, "arm"]).select(
+    arm_n = F.sum("bin_count").over(Window.partitionBy(key, "arm"))
+    return counts.select(
         key, "arm", F.col("bin").cast("int").alias("bin"),
         (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("bin_start"),
         (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_end"), "bin_count",
-        (F.col("bin_count") / (F.col("arm_n") * F.col("width"))).alias("density"))
+        (F.col("bin_count") / (arm_n * F.col("width"))).alias("density"))
 
 
 # ---- reference SQL (DuckDB) for the closed-form reports ----------------------------------------

@@ -189,9 +189,7 @@ def ab_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_wilson_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    arms = experiments.arm_rows(tables.read_ab_assignment(spark, data_dir))
-    params = _results(spark, data_dir).select("experiment_id", "z")
-    return experiments.wilson_intervals(experiments.arm_stats(arms), params)
+    return experiments.wilson_intervals(_results(spark, data_dir))
 
 
 def ab_ci_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,3 +134,15 @@ def test_upload_coercions_and_rejections(spark):
     assert reasons == {4: "bad_converted", 5: "missing_user_id"}
     with pytest.raises(ValueError):
         upload.check_required_columns(raw.drop("order_value"))
+
+
+def test_wilson_interval_by_hand(spark):
+    intervals = {r.arm: r for r in experiments.wilson_intervals(experiments.experiment_results(_frame(spark), None))
+                 .where("experiment_id = 'A'").collect()}
+    z = 1.959963984540054
+    for arm, n, k in (("control", 4, 3), ("treatment", 6, 4)):
+        p = k / n
+        centre = (p + z * z / (2 * n)) / (1 + z * z / n)
+        half = z / (1 + z * z / n) * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+        r = intervals[arm]
+        assert (r.rate, r.ci_lower, r.ci_upper) == (round(p, 4), round(centre - half, 4), round(centre + half, 4))
