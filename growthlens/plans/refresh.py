@@ -3,7 +3,12 @@
 The raw event log is deduplicated once into the clean events table (partitioned by
 event_date); every report then reads that written table, so the deduplication shuffle
 is paid once per refresh instead of once per report, and each report's lineage starts
-at a file scan.  Each run writes a new folder; nothing from earlier runs is touched.
+at a file scan.
+
+A refresh is restartable: every table is written into its own attempt folder and then
+committed in a small log, so rerunning into the same folder after a failure reuses the
+committed tables (including the clean events) and redoes only the rest.  Nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from pyspark.sql import functions as F
 
 from growthlens.operators import cohorts, experiments, funnel, products
 from growthlens.schemas import EVENTS_TABLE_SCHEMA
+from growthlens.sources import commits
 from growthlens.sources.writers import clean_events_table, write_snapshot
 
 
@@ -34,16 +40,28 @@ def dashboard_reports(events: DataFrame, assignments: DataFrame, registry: DataF
     }
 
 
+def _write_once(spark: SparkSession, out_dir: str, name: str, build) -> str:
+    """Path of table ``name``'s committed attempt, writing it with ``build(path)`` if there is none."""
+    log = f"{out_dir}/_commits"
+    done = commits.committed(spark, log)
+    if name in done:
+        return f"{out_dir}/{name}/{done[name]}"
+    attempt = commits.new_attempt()
+    path = f"{out_dir}/{name}/{attempt}"
+    build(path)
+    commits.commit(spark, log, name, attempt)
+    return path
+
+
 def refresh(spark: SparkSession, event_log: DataFrame, assignments: DataFrame, registry: DataFrame,
             out_dir: str) -> DataFrame:
     """Write the clean events table and every report under ``out_dir``; return (table, path, rows)."""
-    events_path = f"{out_dir}/events"
-    write_snapshot(clean_events_table(event_log), events_path, EVENTS_TABLE_SCHEMA, ["event_date"])
+    events_path = _write_once(spark, out_dir, "events", lambda p: write_snapshot(
+        clean_events_table(event_log), p, EVENTS_TABLE_SCHEMA, ["event_date"]))
     events = spark.read.parquet(events_path)
     manifest = [("events", events_path)]
     for name, report in dashboard_reports(events, assignments, registry).items():
-        path = f"{out_dir}/{name}"
-        report.write.parquet(path)
+        path = _write_once(spark, out_dir, name, lambda p, r=report: r.write.mode("errorifexists").parquet(p))
         manifest.append((name, path))
     counts = [(name, path, spark.read.parquet(path).count()) for name, path in manifest]
     return spark.createDataFrame(counts, "table_name string, path string, rows bigint").withColumn(

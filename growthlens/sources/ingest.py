@@ -12,27 +12,18 @@ Nothing is ever deleted or overwritten.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthlens.schemas import EVENTS_SCHEMA
+from growthlens.sources import commits
 from growthlens.sources import landing as L
 
-COMMIT_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("attempt", T.StringType())])
-
 
 def committed_files(spark: SparkSession, state_dir: str) -> dict[str, str]:
-    """file_name → attempt of every committed file (the earliest attempt id if ever committed twice)."""
-    try:
-        marks = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                 .json(f"{state_dir}/commits").groupBy("file_name").agg(F.min("attempt").alias("attempt")))
-        return {r["file_name"]: r["attempt"] for r in marks.collect()}
-    except AnalysisException:
-        return {}
+    """file_name → attempt of every committed file."""
+    return commits.committed(spark, f"{state_dir}/commits")
 
 
 def landing_files(landing: DataFrame) -> list[str]:
@@ -42,12 +33,11 @@ def landing_files(landing: DataFrame) -> list[str]:
 
 def ingest_file(spark: SparkSession, landing: DataFrame, file_name: str, state_dir: str) -> str:
     """Stage one file's accepted and rejected lines in a fresh attempt, then commit it."""
-    attempt = uuid.uuid4().hex
+    attempt = commits.new_attempt()
     lines = landing.where(F.col("file_name") == file_name)
     L.accepted(lines).write.mode("errorifexists").parquet(f"{state_dir}/staged/{attempt}")
     L.quarantine(lines).write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{attempt}")
-    (spark.createDataFrame([(file_name, attempt)], COMMIT_SCHEMA).coalesce(1)
-     .write.mode("errorifexists").json(f"{state_dir}/commits/{attempt}"))
+    commits.commit(spark, f"{state_dir}/commits", file_name, attempt)
     return attempt
 
 

@@ -1,5 +1,8 @@
+import pytest
+
 from growthlens.operators import funnel
 from growthlens.plans import jobs
+from growthlens.sources import commits
 from tests.compare import assert_rows_match
 
 
@@ -9,3 +12,32 @@ def test_refresh_writes_every_report_from_the_clean_table(spark, small_dir):
     assert all(r.rows >= 0 for r in manifest.values())
     written = spark.read.parquet(manifest["funnel_metrics"].path)
     assert_rows_match(written.orderBy("stage_order"), small_dir, funnel.FUNNEL_METRICS_SQL)
+
+
+def test_refresh_resumes_after_a_failure(spark, small_dir):
+    import tempfile
+
+    from growthlens.plans import refresh
+    from growthlens.sources import tables
+
+    out = tempfile.mkdtemp(prefix="refresh-")
+    log, ab, reg = (tables.read_event_log(spark, small_dir), tables.read_ab_assignment(spark, small_dir),
+                    tables.read_experiment_registry(spark, small_dir))
+    real = refresh.dashboard_reports
+
+    def failing(events, assignments, registry):
+        reports = real(events, assignments, registry)
+        reports["cohort_retention"] = events.selectExpr("raise_error('simulated failure') AS boom")
+        return reports
+
+    refresh.dashboard_reports = failing
+    try:
+        with pytest.raises(Exception):
+            refresh.refresh(spark, log, ab, reg, out)
+    finally:
+        refresh.dashboard_reports = real
+    done_before = set(commits.committed(spark, f"{out}/_commits"))
+    assert {"events", "funnel_metrics"} <= done_before and "cohort_retention" not in done_before
+    first_events = commits.committed(spark, f"{out}/_commits")["events"]
+    manifest = {r.table_name: r for r in refresh.refresh(spark, log, ab, reg, out).collect()}
+    assert manifest["events"].path.endswith(first_events) and manifest["cohort_retention"].rows > 0
