@@ -61,6 +61,35 @@ def late_event_report(event_log: DataFrame) -> DataFrame:
         .orderBy("event_date"))
 
 
+def purchase_latency(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per ISO week of users' first page view: viewers, later buyers, conversion, and hours to buy.
+
+    A user's latency is the time from their first page view to their first purchase at or
+    after it.  Median and 90th percentile come from ``percentile_approx`` (a quantile
+    sketch per week, bounded in size; rank error at most 1/``accuracy``).  The first
+    views are one row per user, and the purchase events join them on the user (an inner
+    join, so adaptive execution can split a user with very many purchases).
+    """
+    ev = first_received(events).select("user_id", "event_type", "event_timestamp")
+    firsts = (ev.where(F.col("event_type") == "page_view").groupBy("user_id")
+              .agg(F.min("event_timestamp").alias("first_view")))
+    buys = ev.where(F.col("event_type") == "purchase").select("user_id", F.col("event_timestamp").alias("ts"))
+    latency = (buys.join(firsts, "user_id").where(F.col("ts") >= F.col("first_view"))
+               .groupBy("user_id", "first_view").agg(F.min("ts").alias("first_buy"))
+               .select(C.week_monday("first_view").alias("week"),
+                       ((F.unix_micros("first_buy") - F.unix_micros("first_view")) / F.lit(3_600_000_000.0))
+                       .alias("hours")))
+    viewers = firsts.groupBy(C.week_monday("first_view").alias("week")).agg(F.count(F.lit(1)).alias("viewers"))
+    buyers = latency.groupBy("week").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.percentile_approx("hours", 0.5, accuracy).alias("median_hours"),
+        F.percentile_approx("hours", 0.9, accuracy).alias("p90_hours"))
+    return (viewers.join(buyers, "week", "left").select(
+        "week", "viewers", F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
+        C.pct(F.coalesce("buyers", F.lit(0)), "viewers").alias("conversion_pct"), "median_hours", "p90_hours")
+        .orderBy("week"))
+
+
 # ---- reference SQL (DuckDB) -------------------------------------------------------------
 
 WEEKLY_KPI_TREND_SQL = CLEAN_EVENTS_SQL + f""",

@@ -153,6 +153,10 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_active_users(_events(spark, data_dir), approx_rsd=APPROX_RSD)
 
 
+def purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.purchase_latency(_events(spark, data_dir))
+
+
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.late_event_report(_events(spark, data_dir))
 
