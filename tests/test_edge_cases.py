@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from growthlens.operators import cohorts, funnel, products
+from growthlens.operators import cohorts, funnel, products, trends
 from growthlens.plans import jobs
 from growthlens.schemas import EVENT_LOG_SCHEMA
 from tests.compare import assert_rows_match
@@ -125,3 +125,16 @@ def test_week_nine_purchase_is_excluded(spark):
     assert got == {(8, 2.0)}
     matrix = jobs.retention_matrix(spark, folder).first()
     assert matrix.wk_8 == 100.0 and matrix.wk_0 == 0.0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
+    (jobs.retention_matrix_censored, cohorts.RETENTION_MATRIX_CENSORED_SQL),
+    (jobs.daily_funnel_trend, trends.DAILY_FUNNEL_TREND_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_calendar_results_do_not_depend_on_session_time_zone(spark, odd_dir, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_rows_match(job(spark, odd_dir), odd_dir, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
