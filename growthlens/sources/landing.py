@@ -26,6 +26,7 @@ HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 INTEGER = r"^-?[0-9]+$"
 PLAIN_DECIMAL_WITH_POINT = r"^-?[0-9]+\.[0-9]+$"
 OPTIONAL_TEXT = ["product_id", "category", "device_type", "country"]
+# Quarantine reasons, in the order the checks run (a line gets the first that fails).
 QUARANTINE_REASONS = ["bad_event_id", "missing_field", "bad_timestamp"]
 
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from growthlens.operators import funnel
 from growthlens.plans import jobs
