@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast a join side only after adaptive execution has measured it, never on a planning estimate.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -77,8 +80,10 @@ def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
     The initial shuffle partition count is sized so the largest stage (the deduplication
     shuffle of the whole event log) gets about ``target_partition_bytes`` per task, never
     fewer than two waves of tasks; adaptive execution then merges small partitions
-    (advisory size) and splits skewed ones.  Streaming state goes to RocksDB so the
-    deduplication state can exceed executor memory.
+    (advisory size) and splits skewed ones.  Joins are broadcast only after adaptive
+    execution has measured the small side (the planning-time threshold is off, since
+    estimates from compressed file sizes can be far too low).  Streaming state goes to
+    RocksDB so the deduplication state can exceed executor memory.
     """
     slots = max(1, executor_cores * executors)
     partitions = max(2 * slots, -(-input_bytes // target_partition_bytes))
@@ -88,6 +93,8 @@ def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
