@@ -19,18 +19,30 @@ from pyspark.sql import types as T
 
 from growthlens.schemas import AB_UPLOAD_RAW_SCHEMA, LANDING_TEXT_COLUMNS
 
+# Upper bound on input splits for which the per-split line counts are broadcast (one small row each).
+MAX_BROADCAST_SPLITS = 1_000_000
+
 CSV_PARSE_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                      "ignoreTrailingWhiteSpace": "false"}
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_no, value) for every line of the text files under ``path``; the first line is 1."""
-    lines = spark.read.text(path).select(
+    """(file_name, line_no, value) for every line of the text files under ``path``; the first line is 1.
+
+    The per-split counts have one row per input split, at most (files + scan partitions),
+    which is known before anything runs; below ``MAX_BROADCAST_SPLITS`` they are broadcast
+    so the lines are never shuffled, above it the join shuffles both sides.
+    """
+    source = spark.read.text(path)
+    split_bound = len(source.inputFiles()) + source.rdd.getNumPartitions()
+    lines = source.select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"), "value")
     blocks = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    if split_bound <= MAX_BROADCAST_SPLITS:
+        blocks = F.broadcast(blocks)
     return (lines.join(blocks, ["file_name", "block"])
             .select("file_name", (F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
                     "value"))

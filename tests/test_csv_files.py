@@ -40,8 +40,8 @@ def test_line_numbers_survive_many_splits(spark):
     _write(folder, "big.csv", [HEADER] + [f"{i},u{i},s{i},page_view,2025-03-01T10:00:00Z,,,,," for i in range(20000)])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 1
         df = csv_files.read_landing_csv(spark, folder)
-        assert df.rdd.getNumPartitions() > 1
         bad = df.where(~(df.line_no == df.event_id.try_cast("long") + 2)).count()
         assert bad == 0 and df.count() == 20000
     finally:
