@@ -71,20 +71,20 @@ def load_verification(event_log: DataFrame, assignments: DataFrame) -> DataFrame
 def duplicate_event_report(event_log: DataFrame) -> DataFrame:
     """Event ids delivered more than once: copies, first and last delivery, whether content differs.
 
-    Each copy's content (every column but the delivery time, as exact text, NULLs alike)
-    is compared through its smallest and largest value per id, so the copies reduce to
-    a count and two extremes without being collected.
+    Content is every column but the delivery time, compared as a struct, so NULLs compare
+    equal.  Counting distinct contents per id is planned as hash aggregation keyed by
+    (event_id, content) with partial aggregation on the map side, so even an id whose
+    copies are a large share of the log collapses before the shuffle.
     """
-    content = [c for c in event_log.columns if c not in ("event_id", "received_at")]
-    text = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in content]))
+    content = F.struct(*[c for c in event_log.columns if c not in ("event_id", "received_at")])
     return (event_log.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.min(text).alias("_lo"), F.max(text).alias("_hi"))
+        F.count_distinct(content).alias("_contents"))
         .where(F.col("copies") > 1)
         .select("event_id", "copies", "first_received_at", "last_received_at",
-                (F.col("_lo") != F.col("_hi")).alias("content_differs")))
+                (F.col("_contents") > 1).alias("content_differs")))
 
 
 def assignment_conflicts(assignments: DataFrame) -> DataFrame:
