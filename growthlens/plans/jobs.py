@@ -25,60 +25,74 @@ APPROX_RSD = 0.01
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw collector log; the operators keep each event id's earliest-received copy."""
     return tables.read_event_log(spark, data_dir)
 
 
 # ---- funnels and KPIs -------------------------------------------------------------------
 
 def funnel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users reaching each funnel stage, with conversion against the top and previous stage."""
     return funnel.funnel_metrics(_events(spark, data_dir))
 
 
 def funnel_metrics_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel with all four stages always present, unreached ones as zero."""
     return funnel.funnel_metrics_all_stages(_events(spark, data_dir))
 
 
 def funnel_dropoff_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel with a green / yellow / red band on each stage's drop-off."""
     return funnel.funnel_dropoff_severity(_events(spark, data_dir))
 
 
 def segmented_funnel_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage users, revenue, conversion and value per buyer for each device type."""
     return funnel.segmented_funnel(_events(spark, data_dir), ["device_type"])
 
 
 def segmented_funnel_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage users, revenue, conversion and value per buyer for each country value."""
     return funnel.segmented_funnel(_events(spark, data_dir), ["country"])
 
 
 def segmented_funnel_device_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage users, revenue, conversion and value per buyer for each device and country."""
     return funnel.segmented_funnel(_events(spark, data_dir), ["device_type", "country"])
 
 
 def segmented_funnel_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage users, revenue, conversion and value per buyer for each product category."""
     return funnel.segmented_funnel(_events(spark, data_dir), ["category"], stage_events_only=True)
 
 
 def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: stage users, purchase revenue and conversion, best converting first."""
     return funnel.device_breakdown(_events(spark, data_dir))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase category: buyers, purchases, revenue and revenue per order."""
     return funnel.category_revenue(_events(spark, data_dir))
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline totals: users, sessions, orders and revenue."""
     return funnel.kpi_overview(_events(spark, data_dir))
 
 
 def approx_kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline totals with sketched distinct users and sessions, for very large logs."""
     return funnel.kpi_overview(_events(spark, data_dir), approx_rsd=APPROX_RSD)
 
 
 def approx_funnel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel from sketched distinct users per stage."""
     return funnel.funnel_from_counts(funnel.stage_users(_events(spark, data_dir), approx_rsd=APPROX_RSD))
 
 
 def approx_segmented_funnel_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, sketched stage users with exact purchase revenue."""
     return (funnel.segmented_funnel(_events(spark, data_dir), ["device_type"], approx_rsd=APPROX_RSD)
             .drop("avg_order_value"))
 
@@ -86,168 +100,207 @@ def approx_segmented_funnel_device(spark: SparkSession, data_dir: str) -> DataFr
 # ---- products -----------------------------------------------------------------------------
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest-revenue products (ties kept) with their category's rank."""
     return products.top_products(_events(spark, data_dir), k=20)
 
 
 def category_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase category ranked by the sum of its products' rounded revenue."""
     return products.category_revenue_rank(_events(spark, data_dir))
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: viewers, carters, buyers, purchases, revenue and view-to-buy conversion."""
     return products.product_funnel(_events(spark, data_dir))
 
 
 # ---- cohorts -------------------------------------------------------------------------------
 
 def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first event and acquisition week."""
     return cohorts.user_cohorts(_events(spark, data_dir))
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users acquired per week, newest cohort ranked first."""
     return cohorts.cohort_sizes(_events(spark, data_dir))
 
 
 def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users acquired per week, counted with a sketch."""
     return cohorts.cohort_sizes(_events(spark, data_dir), approx_rsd=APPROX_RSD)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each weekly cohort purchasing in weeks 0 to 8 after acquisition."""
     return cohorts.cohort_retention(_events(spark, data_dir))
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per weekly cohort and week 0 to 8, with a running total."""
     return cohorts.cohort_revenue(_events(spark, data_dir))
 
 
 def cohort_retention_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention split by the device of each user's first event."""
     return cohorts.cohort_retention_by_device(_events(spark, data_dir))
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide retention table of the ten newest cohorts with purchases."""
     return cohorts.retention_matrix(_events(spark, data_dir), last=10)
 
 
 def retention_matrix_censored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide retention of every active cohort, with not-yet-observable weeks left empty."""
     return cohorts.retention_matrix_censored(_events(spark, data_dir))
 
 
 def retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention curves of the five newest active cohorts, one row per week."""
     return cohorts.retention_curves(_events(spark, data_dir), last=5)
 
 
 def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean retention at weeks 0, 1, 4 and 8 with health labels."""
     return cohorts.retention_summary(_events(spark, data_dir), last=10)
 
 
 # ---- trends and sessions -------------------------------------------------------------------
 
 def weekly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers and visitor-to-buyer conversion per calendar week."""
     return trends.weekly_kpi_trend(_events(spark, data_dir))
 
 
 def daily_funnel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per stage per day, with conversion against that day's page views."""
     return trends.daily_funnel_trend(_events(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per day with sketched distinct users and sessions."""
     return trends.daily_active_users(_events(spark, data_dir), approx_rsd=APPROX_RSD)
 
 
 def purchase_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of first page view: viewers, later buyers and hours from first view to first purchase."""
     return trends.purchase_latency(_events(spark, data_dir))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day: how many events arrived over an hour late, and the largest lag."""
     return trends.late_event_report(_events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session: users, events, time span, deepest stage and revenue."""
     return sessions.session_summary(_events(spark, data_dir))
 
 
 def session_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions passing the four stages in time order, with step conversion."""
     return sessions.session_ordered_funnel(_events(spark, data_dir))
 
 
 def heavy_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 users with the most events (ties kept), with sessions, purchases, revenue."""
     return sessions.heavy_user_report(_events(spark, data_dir), k=20)
 
 
 # ---- experiments ---------------------------------------------------------------------------
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment evaluated (unrounded), with registry parameters."""
     return experiments.experiment_results(tables.read_ab_assignment(spark, data_dir),
                                           tables.read_experiment_registry(spark, data_dir))
 
 
 def ab_arm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment arm: assignments, conversions and order-value moments."""
     return experiments.arm_stats(experiments.arm_rows(tables.read_ab_assignment(spark, data_dir)))
 
 
 def ab_srm_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample-ratio check of each experiment's arm sizes against its planned split."""
     return experiments.srm_check(_results(spark, data_dir))
 
 
 def ab_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson chi-square test of conversion between the arms of each experiment."""
     return experiments.conversion_test(_results(spark, data_dir))
 
 
 def ab_wilson_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wilson interval of each arm's conversion rate."""
     return experiments.wilson_intervals(_results(spark, data_dir))
 
 
 def ab_ci_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's conversion rate in percent with error-bar lengths."""
     return experiments.ci_bars(ab_wilson_intervals(spark, data_dir))
 
 
 def ab_cohens_h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohen's h of each experiment's conversion difference."""
     return _results(spark, data_dir).select("experiment_id", F.round("cohens_h", 4).alias("cohens_h"))
 
 
 def ab_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute and relative conversion uplift of treatment over control."""
     return _results(spark, data_dir).select("experiment_id", F.round("abs_uplift", 4).alias("absolute_uplift"),
                                             F.round("rel_uplift", 2).alias("relative_uplift_pct"))
 
 
 def ab_power_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Achieved power of each experiment's conversion comparison."""
     return _results(spark, data_dir).select("experiment_id", F.round("conv_power", 4).alias("power"))
 
 
 def ab_welch_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of converters' order value, treatment minus control."""
     return experiments.welch_order_value(_results(spark, data_dir))
 
 
 def ab_mean_diff_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confidence interval and relative uplift of the order-value difference."""
     return experiments.mean_diff_ci(_results(spark, data_dir))
 
 
 def ab_cohens_d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohen's d of the order-value difference, with the pooled standard deviation."""
     return _results(spark, data_dir).select("experiment_id", F.round("pooled_std", 2).alias("pooled_std"),
                                             F.round("cohens_d", 4).alias("cohens_d"))
 
 
 def ab_power_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Achieved power of each experiment's order-value comparison."""
     return _results(spark, data_dir).select("experiment_id", F.round("aov_power", 4).alias("power"))
 
 
 def ab_mde(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum detectable order-value effect at 80 % power, standardised and in money."""
     return _results(spark, data_dir).select("experiment_id", F.round("mde_effect", 4).alias("mde_effect_size"),
                                             F.round("mde_dollars", 2).alias("mde_dollars"))
 
 
 def ab_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning arm on conversion and on order value, or no winner."""
     return _results(spark, data_dir).select("experiment_id", "conversion_winner", "aov_winner")
 
 
 def ab_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship decision per experiment, with its colour band."""
     return _results(spark, data_dir).select("experiment_id", "recommendation", "band")
 
 
 def ab_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline experiment metrics as one row per experiment and metric."""
     return experiments.metrics_long(_results(spark, data_dir))
 
 
 def aov_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density histogram of converters' order values per arm, 40 bins per experiment."""
     return experiments.aov_histogram(experiments.arm_rows(tables.read_ab_assignment(spark, data_dir)))
 
 
@@ -266,41 +319,50 @@ def evaluate_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- uploads --------------------------------------------------------------------------------
 
 def ab_upload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of uploaded result files; lines missing required fields are dropped."""
     return upload.parse_upload(tables.read_ab_upload_raw(spark, data_dir))
 
 
 def ab_upload_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded result file evaluated as one two-arm experiment."""
     return upload.evaluate_uploads(tables.read_ab_upload_raw(spark, data_dir))
 
 
 # ---- data quality ---------------------------------------------------------------------------
 
 def event_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw event log breaking each rule of the events schema."""
     return quality.event_constraint_check(_events(spark, data_dir))
 
 
 def ab_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw assignments breaking each rule of the A/B schema."""
     return quality.ab_constraint_check(tables.read_ab_assignment(spark, data_dir))
 
 
 def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of both tables and distinct users after a load."""
     return quality.load_verification(_events(spark, data_dir), tables.read_ab_assignment(spark, data_dir))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids delivered more than once, and whether the copies differ."""
     return quality.duplicate_event_report(_events(spark, data_dir))
 
 
 def assignment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users assigned more than once in one experiment, and whether they switched arm."""
     return quality.assignment_conflicts(tables.read_ab_assignment(spark, data_dir))
 
 
 def assignment_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assignments outside each experiment's registered run window or unregistered."""
     return quality.assignment_window_check(tables.read_ab_assignment(spark, data_dir),
                                            tables.read_experiment_registry(spark, data_dir))
 
 
 def unknown_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values outside the documented event type, device and arm domains."""
     return quality.unknown_value_report(_events(spark, data_dir), tables.read_ab_assignment(spark, data_dir))
 
 
@@ -311,6 +373,7 @@ _EVENT_OUTPUT = ["event_id", "user_id", "session_id", "event_type", "event_times
 
 
 def events_landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines the ingest rejects, with the first failed rule."""
     return landing.quarantine(tables.read_event_landing(spark, data_dir))
 
 
@@ -334,11 +397,13 @@ def events_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean events table by event date and register it."""
     path = new_output_dir(spark, "events_table")
     return writers.build_events_table(spark, _events(spark, data_dir), path)
 
 
 def ab_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the valid first assignments and a quarantine of the rest; register the table."""
     path = new_output_dir(spark, "ab_table")
     return writers.build_ab_table(spark, tables.read_ab_assignment(spark, data_dir), path)
 
@@ -353,20 +418,24 @@ def events_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- experiments joined to the clickstream ---------------------------------------------------
 
 def experiment_funnel_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel, purchases and revenue per assigned user of each experiment arm after assignment."""
     return experiment_events.experiment_funnel_by_arm(tables.read_ab_assignment(spark, data_dir),
                                                       _events(spark, data_dir))
 
 
 def experiment_srm_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample-ratio check per experiment and device at assignment."""
     return experiment_events.srm_by_device(tables.read_ab_assignment(spark, data_dir), _events(spark, data_dir),
                                            tables.read_experiment_registry(spark, data_dir))
 
 
 def cohort_retention_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention split by the country of each user's first event."""
     return cohorts.cohort_retention_by_country(_events(spark, data_dir))
 
 
 def experiment_conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion per arm by the device of the user's last event before assignment."""
     return experiment_events.experiment_conversion_by_device(tables.read_ab_assignment(spark, data_dir),
                                                              _events(spark, data_dir))
 
@@ -374,9 +443,11 @@ def experiment_conversion_by_device(spark: SparkSession, data_dir: str) -> DataF
 # ---- scheduled refresh and ad-hoc SQL --------------------------------------------------------
 
 def growth_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the clean events table and every dashboard table in a new folder; list what was written."""
     return refresh.refresh(spark, _events(spark, data_dir), tables.read_ab_assignment(spark, data_dir),
                            tables.read_experiment_registry(spark, data_dir), new_output_dir(spark, "growth_report"))
 
 
 def ad_hoc_parameterised_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example parameterised query over clean events and valid assignments."""
     return adhoc.ad_hoc_parameterised_query(spark, data_dir)
