@@ -47,3 +47,20 @@ def test_events_table_keeps_comments_and_partitions(spark, small_dir):
     assert t.schema["revenue"].metadata.get("comment")
     assert "event_date" in t.columns
     assert t.count() == tables.read_event_log(spark, small_dir).select("event_id").distinct().count()
+
+
+def test_csv_export_round_trips_awkward_text(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from growthlens.schemas import EVENTS_SCHEMA
+
+    # Made-up events whose text holds commas, quotes, a line break, spaces and an empty string.
+    ts = dt.datetime(2025, 3, 1, 12, 0, 0, 123456, tzinfo=dt.timezone.utc)
+    rows = [(1, "u,1", "s\"1", "page_view", ts, "", " Home, Garden ", None, "mobile", "DE"),
+            (2, "u2", "s2", "purchase", ts, "SKU-2", "Line\nbreak", Decimal("12.50"), None, None)]
+    events = spark.createDataFrame(rows, EVENTS_SCHEMA)
+    path = tempfile.mkdtemp(prefix="csv-export-") + "/out"
+    writers.export_events_csv(events, path)
+    back = writers.read_events_csv(spark, path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, events.collect()))
