@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm.frames import carried, lists, restored, text_of
+from growthlens.llm.frames import carried, lists, restored, slices, text_of
 from growthlens.session import table_path
 
 #: How a text is split before its bytes are merged; each match is encoded on its own.
@@ -101,7 +101,7 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", chunk_chars: i
 
     def encode_short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoding(ranks)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [coder.encode_to_numpy(text, disallowed_special=()) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), lists(ids, np.int32)], ["row", "tokens"])
 
@@ -154,8 +154,9 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
         piece_of = [b""] * (max(known.values()) + 1)
         for piece, rank in known.items():
             piece_of[rank] = piece
-        for batch in batches:
-            texts = [b"".join(map(piece_of.__getitem__, ids or ())) for ids in batch.column("tokens").to_pylist()]
+        for batch in slices(batches):
+            texts = [b"".join(map(piece_of.__getitem__, ids.values.to_numpy().tolist() if ids.is_valid else ()))
+                     for ids in batch.column("tokens")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              ["row", "tokens", "decoded"])
 
