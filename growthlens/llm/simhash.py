@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.components import connected_components
-from growthlens.llm.frames import kept, slices, text_of
+from growthlens.llm.frames import kept, slices, text_of, with_end
 from growthlens.session import table_path
 
 SEED = 42
@@ -108,12 +108,6 @@ def spanning_links(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def with_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    """The batches, then None."""
-    yield from batches
-    yield None
-
-
 def linked(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints ``bits``, enough to connect all within ``max_bits`` of each other."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
