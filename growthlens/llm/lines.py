@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthlens.llm.frames import kept
+from growthlens.llm.frames import carried, kept
 from growthlens.session import table_path
 
 LEAST_WORDS = 10
@@ -41,19 +41,21 @@ def word_count(line: Column) -> Column:
 
 
 def half_keys(line: Column, words: Column) -> Column:
-    """Hashes of the line's halves, as it is and as a line of one word less would have them."""
-    def halves(size: Column) -> list[Column]:
-        first = F.floor(size / 2).cast("int")
-        return [F.when(size >= LEAST_WORDS, F.xxhash64(F.lit(side), size, F.call_function(
-            "substring_index", line, F.lit(" "), count))) for side, count in ((0, first), (1, first - size))]
+    """Hashes of the line's first and last half, for its own number of words and for one less, each with its side."""
+    def half(side: int, count: Column) -> Column:
+        part = F.call_function("substring_index", line, F.lit(" "), count if side == 0 else -count)
+        return F.struct(F.lit(side).alias("side"), F.xxhash64(F.lit(side), count, part).alias("half"))
 
-    return F.filter(F.array(*halves(words), *halves(words - 1)), lambda key: key.isNotNull())
+    first = F.floor(words / 2).cast("int")
+    other = F.when(words % 2 == 0, half(0, first - 1)).otherwise(half(1, first))
+    return F.array(half(0, first), half(1, words - first), other)
 
 
 def with_shared_half(lines: DataFrame) -> DataFrame:
     """The lines that have a half in common with a different line (and few others), once for each such half."""
     keys = (lines.withColumn("words", word_count(F.col("line"))).where(F.col("words") >= LEAST_WORDS)
-            .withColumn("half", F.explode(half_keys(F.col("line"), F.col("words")))))
+            .withColumn("key", F.explode(half_keys(F.col("line"), F.col("words"))))
+            .select("doc_id", "line_no", "line", "h1", "h2", "words", "key.*"))
     bit = F.col("half").bitwiseAND(F.lit(FILTER_BITS - 1))
     shared = keys.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low != high")
     parts = (shared.select((bit / PART_BITS).cast("int").alias("part"), (bit % PART_BITS).alias("bit"))
@@ -68,8 +70,9 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     """(doc_id, line_no) of the first occurrence of every line that has an earlier one at most one edit away."""
     at = F.struct("doc_id", "line_no")
     found = kept(with_shared_half(lines).groupBy("h1", "h2").agg(
-        F.min(at).alias("at"), F.first("line").alias("line"), F.first("words").alias("words")).select("at", "line", "words"))
-    words = found.select("at", "words", F.posexplode(F.split("line", " ")).alias("i", "word")).withColumns({
+        F.min(at).alias("at"), F.first("line").alias("line"), F.first("words").alias("words"),
+        F.min("side").alias("low"), F.max("side").alias("high")).select("at", "line", "words", "low", "high"))
+    words = found.repartition("at").select("at", "words", "low", "high", F.posexplode(F.split("line", " ")).alias("i", "word")).withColumns({
         "from_start": F.xxhash64("i", "word"), "from_end": F.xxhash64(F.col("words") - F.col("i"), "word")})
     line = Window.partitionBy("at")
     before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,6 +80,9 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     sums = words.withColumns({"head": F.coalesce(F.bit_xor("from_start").over(before), F.lit(0)),
                               "tail": F.coalesce(F.bit_xor("from_end").over(behind), F.lit(0))})
     rest = F.col("words") - F.col("i")
+    # An edit lies behind a first half that is shared, or before a last one.
+    middle = F.floor((F.col("words") - 1) / 2)
+    sums = sums.where(((F.col("low") == 0) & (F.col("i") >= middle)) | ((F.col("high") == 1) & (F.col("i") <= middle + 1)))
 
     def variant(head: Column, tail: Column, first: Column, last: Column) -> Column:
         return F.struct(F.xxhash64(head, tail, first, last).alias("variant"), first.alias("first"), last.alias("last"))
@@ -112,7 +118,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each ``text`` less its repeated lines."""
     gone = repeats(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("gone"))
     gone = gone.withColumnRenamed("doc_id", "of")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("text").alias("old"))
+    rows = docs.select(carried(docs, "text"), F.col("doc_id").alias("id"), F.col("text").alias("old"))
     joined = rows.join(gone, F.col("id").eqNullSafe(F.col("of")), "left").withColumn("lines", F.split("old", "\n"))
     # What lies between two lines that go stays in one piece.
     pieces = F.transform(F.sequence(F.lit(0), F.size("gone")), lambda k: F.slice(
