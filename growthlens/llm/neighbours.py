@@ -153,11 +153,11 @@ def merged(found: DataFrame, length: int = LIST) -> DataFrame:
         near = np.concatenate([x.values.to_numpy() for x in table["near"]])
         order = np.lexsort((-near, others, ids))
         ids, others, near = ids[order], others[order], near[order]
-        new = np.concatenate(([True], (ids[1:] != ids[:-1]) | (others[1:] != others[:-1])))
+        new = np.concatenate(([True], (ids[1:] != ids[:-1]) | (others[1:] != others[:-1])))[:len(ids)]
         ids, others, near = ids[new], others[new], near[new]
         order = np.lexsort((-near, ids))
         ids, others, near = ids[order], others[order], near[order]
-        starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+        starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))[:len(ids)])
         ends = np.minimum(np.append(starts[1:], len(ids)), starts + length)
         return listed(ids[starts], [others[a:b] for a, b in zip(starts, ends)], [near[a:b] for a, b in zip(starts, ends)])
 
