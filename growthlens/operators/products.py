@@ -1,10 +1,9 @@
 """Product and category revenue ranking, and the per-product funnel.
 
-The product ranking keeps only ``rank <= k`` rows of a global window.  Spark turns the
-filter into a partial ``WindowGroupLimit`` on every map partition, so only k rows (plus
-ties) per partition reach the single-partition window, however many products exist.
-Category totals need every product, so they are aggregated separately and joined to
-the few ranked rows.
+The event log is read once: purchases are aggregated to products, and that table is kept.
+Ranks come from the k highest revenues and how many products have each, so products tied
+on a revenue never meet in one task.  Category totals need every product, so they are
+aggregated separately and joined to the few ranked rows.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions import columns as C
-from growthlens.functions.sql_rounding import money_mean_sql, pct_sql
+from growthlens.functions.sql_rounding import pct_sql
 from growthlens.operators.dedup import CLEAN_EVENTS_SQL, first_received
+from growthlens.session import kept
 
 
 def product_revenue(events: DataFrame) -> DataFrame:
@@ -38,10 +38,14 @@ def category_revenue_rank(events: DataFrame, products: DataFrame | None = None)
 
 def top_products(events: DataFrame, k: int = 20) -> DataFrame:
     """Products with revenue rank ≤ k (ties kept, NULL revenue first) and a non-NULL category."""
-    products = product_revenue(events)
-    w = Window.orderBy(F.col("revenue_sum").desc_nulls_first())
-    ranked = (products.withColumn("revenue_rank", F.rank().over(w))
-              .where(F.col("revenue_rank") <= k).where(F.col("category").isNotNull()))
+    products = kept(product_revenue(events))
+    highest = products.groupBy("revenue_sum").agg(F.count(F.lit(1)).alias("products")).orderBy(
+        F.col("revenue_sum").desc_nulls_first()).limit(k)
+    above = Window.orderBy(F.col("revenue_sum").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = highest.select(F.col("revenue_sum").alias("level"),
+                           (F.coalesce(F.sum("products").over(above), F.lit(0)) + 1).alias("revenue_rank"))
+    ranked = (products.where(F.col("category").isNotNull())
+              .join(F.broadcast(ranks.where(F.col("revenue_rank") <= k)), F.col("revenue_sum").eqNullSafe(F.col("level"))))
     categories = category_revenue_rank(events, products).where(F.col("category").isNotNull())
     return (ranked.join(categories, "category")
             .select(F.col("revenue_rank").cast("int").alias("revenue_rank"), "product_id", "category",
@@ -72,30 +76,6 @@ def product_funnel(events: DataFrame) -> DataFrame:
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------------
 
-_PRODUCT_STATS_SQL = CLEAN_EVENTS_SQL + """,
-product_stats AS (
-  SELECT product_id, category, count(DISTINCT session_id) AS sessions, count(*) AS purchases,
-         sum(revenue) AS revenue_sum, count(revenue) AS priced
-  FROM events WHERE event_type = 'purchase' GROUP BY product_id, category),
-category_rank AS (
-  SELECT category, CAST(sum(round(revenue_sum, 2)) AS DECIMAL(18,2)) AS category_revenue,
-         CAST(rank() OVER (ORDER BY sum(round(revenue_sum, 2)) DESC NULLS FIRST) AS INTEGER) AS category_rank
-  FROM product_stats GROUP BY category)"""
-
-CATEGORY_REVENUE_RANK_SQL = _PRODUCT_STATS_SQL + """
-SELECT category, category_revenue, category_rank FROM category_rank
-"""
-
-TOP_PRODUCTS_SQL = _PRODUCT_STATS_SQL + f""",
-ranked AS (
-  SELECT *, CAST(rank() OVER (ORDER BY revenue_sum DESC NULLS FIRST) AS INTEGER) AS revenue_rank FROM product_stats)
-SELECT r.revenue_rank, r.product_id, r.category, c.category_rank, r.sessions, r.purchases,
-       CAST(round(r.revenue_sum, 2) AS DECIMAL(18,2)) AS total_revenue,
-       {money_mean_sql('r.revenue_sum', 'r.priced')} AS avg_order_value
-FROM ranked r JOIN category_rank c ON r.category = c.category
-WHERE r.revenue_rank <= 20
-"""
-
 PRODUCT_FUNNEL_SQL = CLEAN_EVENTS_SQL + f""",
 p AS (
   SELECT product_id,

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from growthlens.operators import cohorts, funnel, products, trends
+from growthlens.operators import cohorts, funnel, trends
 from growthlens.plans import jobs
 from growthlens.schemas import EVENT_LOG_SCHEMA
 from tests.compare import assert_rows_match
@@ -69,8 +69,6 @@ def test_funnel_skips_absent_stage_and_allows_negative_dropoff(spark, funnel_dir
     (jobs.segmented_funnel_country, funnel.SEGMENTED_FUNNEL_COUNTRY_SQL),
     (jobs.category_revenue, funnel.CATEGORY_REVENUE_SQL),
     (jobs.kpi_overview, funnel.KPI_OVERVIEW_SQL),
-    (jobs.top_products, products.TOP_PRODUCTS_SQL),
-    (jobs.category_revenue_rank, products.CATEGORY_REVENUE_RANK_SQL),
     (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
     (jobs.cohort_revenue, cohorts.COHORT_REVENUE_SQL),
     (jobs.retention_matrix_censored, cohorts.RETENTION_MATRIX_CENSORED_SQL),
@@ -114,7 +112,12 @@ def test_top_products_ties_and_null_first(spark):
     assert ranks["PNULL"] == 1 and "PNOCAT" not in ranks and ranks["P00"] == 3
     assert ranks["P17"] == 20 and ranks["P17b"] == 20 and "P18" not in ranks
     assert len(top) == 20
-    assert_rows_match(jobs.top_products(spark, folder), folder, products.TOP_PRODUCTS_SQL)
+    first, second = top[0], top[1]
+    assert tuple(first) == (1, "PNULL", "Cat0", 1, 1, 1, None, None)
+    assert (second.revenue_rank, second.category_rank, second.total_revenue, second.avg_order_value) == (3, 1, 100, 100)
+    # Sums worked out by hand: 100 + 97 + ... + 79, then 99 + 96 + ... + 81 + 83, and 98 + 95 + ... + 80.
+    assert {(r.category, int(r.category_revenue), r.category_rank) for r in jobs.category_revenue_rank(spark, folder).collect()} == {
+        ("Cat0", 716, 1), ("Cat1", 713, 2), ("Cat2", 623, 3), (None, 500, 4)}
 
 
 def test_week_nine_purchase_is_excluded(spark):

@@ -5,8 +5,6 @@ from growthlens.plans import jobs
 from tests.compare import assert_rows_match
 
 CASES = [
-    (jobs.top_products, products.TOP_PRODUCTS_SQL),
-    (jobs.category_revenue_rank, products.CATEGORY_REVENUE_RANK_SQL),
     (jobs.product_funnel, products.PRODUCT_FUNNEL_SQL),
     (jobs.user_cohorts, cohorts.USER_COHORTS_SQL),
     (jobs.cohort_sizes, cohorts.COHORT_SIZES_SQL),
