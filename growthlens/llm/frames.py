@@ -37,17 +37,6 @@ def lists(arrays: list[np.ndarray], kind) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def kept(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read from there: computed once, whatever executor is lost."""
-    from growthlens.session import shared_dir
-
-    context = df.sparkSession.sparkContext
-    folder = shared_dir(df.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
-
-
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The batches in smaller ones, so that what a task makes of long texts at once stays small."""
     for batch in batches:

@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthlens.llm.frames import carried, kept
-from growthlens.session import table_path
+from growthlens.llm.frames import carried
+from growthlens.session import kept, table_path
 
 LEAST_WORDS = 10
 #: Bits of the filter for halves that lines share; its size, and so that of its broadcast, is fixed.

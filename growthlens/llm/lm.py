@@ -33,8 +33,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm.frames import kept, slices, text_of
-from growthlens.session import table_path
+from growthlens.llm.frames import slices, text_of
+from growthlens.session import kept, table_path
 
 COMMON_WORDS = 400_000
 REMEMBERED = 400_000

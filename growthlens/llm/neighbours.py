@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthlens.llm.frames import kept, lists, slices
-from growthlens.session import table_path
+from growthlens.llm.frames import lists, slices
+from growthlens.session import kept, table_path
 
 #: Length of a neighbour list, and of the part of it that takes part in joins.
 LIST = 32

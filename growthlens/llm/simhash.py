@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.components import connected_components
-from growthlens.llm.frames import kept, slices, text_of, with_end
-from growthlens.session import table_path
+from growthlens.llm.frames import slices, text_of, with_end
+from growthlens.session import kept, table_path
 
 SEED = 42
 HALF_BITS = 32

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm.frames import carried, kept, restored, slices, text_of
-from growthlens.session import table_path
+from growthlens.llm.frames import carried, restored, slices, text_of
+from growthlens.session import kept, table_path
 
 SAMPLE_ROWS = 20_000
 LEXICON_SIZE = 1_000
