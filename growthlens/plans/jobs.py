@@ -319,13 +319,17 @@ def evaluate_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- uploads --------------------------------------------------------------------------------
 
 def ab_upload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of uploaded result files; lines missing required fields are dropped."""
-    return upload.parse_upload(tables.read_ab_upload_raw(spark, data_dir))
+    """Typed rows of uploaded result files; the rejected lines are written beside with their reasons."""
+    raw = tables.read_ab_upload_raw(spark, data_dir)
+    upload.rejected_lines(raw).write.parquet(new_output_dir(spark, "ab_upload_rejected_lines"))
+    return upload.parse_upload(raw)
 
 
 def ab_upload_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each uploaded result file evaluated as one two-arm experiment."""
-    return upload.evaluate_uploads(tables.read_ab_upload_raw(spark, data_dir))
+    """Each uploaded result file evaluated as one two-arm experiment; rejected lines are counted beside, per upload."""
+    raw = tables.read_ab_upload_raw(spark, data_dir)
+    upload.rejected_line_counts(raw).write.parquet(new_output_dir(spark, "ab_upload_rejected_counts"))
+    return upload.evaluate_uploads(raw)
 
 
 # ---- data quality ---------------------------------------------------------------------------

@@ -14,7 +14,7 @@ makes the per-file ingest in ``ingest`` restartable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import blank
@@ -35,22 +35,35 @@ def as_text(landing: DataFrame) -> DataFrame:
     return landing.select("file_name", "line_no", *[F.col(c).cast("string").alias(c) for c in LANDING_TEXT_COLUMNS])
 
 
+def iso_timestamp(column: str) -> Column:
+    """The timestamp of an ISO date-time text; without an offset it means UTC.  NULL for any other text."""
+    text = F.col(column)
+    with_zone = F.when(text.rlike(HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_TIMESTAMP), with_zone.try_cast("timestamp"))
+
+
+def event_key(column: str = "event_id") -> Column:
+    return F.when(F.col(column).rlike(INTEGER), F.col(column).try_cast("bigint"))
+
+
+def plain_revenue(column: str = "revenue") -> Column:
+    return F.when(F.col(column).rlike(PLAIN_DECIMAL_WITH_POINT), F.col(column).try_cast(MONEY))
+
+
+def reject_reason() -> Column:
+    """The first rule that a landing line's text fields break, or NULL."""
+    return (F.when(event_key().isNull(), F.lit("bad_event_id"))
+            .when(blank("user_id") | blank("session_id") | blank("event_type"), F.lit("missing_field"))
+            .when(iso_timestamp("event_timestamp").isNull(), F.lit("bad_timestamp")))
+
+
 def validate(landing: DataFrame) -> DataFrame:
     """Every landing line with its typed fields and ``reason`` (NULL when accepted)."""
-    text = as_text(landing)
-    event_id = F.when(F.col("event_id").rlike(INTEGER), F.expr("try_cast(event_id AS bigint)"))
-    ts_text = F.col("event_timestamp")
-    with_zone = F.when(ts_text.rlike(HAS_OFFSET), ts_text).otherwise(F.concat(ts_text, F.lit("Z")))
-    ts = F.when(ts_text.rlike(ISO_TIMESTAMP), with_zone.try_cast("timestamp"))
-    typed = text.select(
-        "file_name", "line_no", event_id.alias("event_id"),
-        "user_id", "session_id", "event_type", ts.alias("event_timestamp"),
+    return as_text(landing).select(
+        "file_name", "line_no", event_key().alias("event_id"), "user_id", "session_id", "event_type",
+        iso_timestamp("event_timestamp").alias("event_timestamp"),
         *[F.when(~blank(c), F.col(c)).alias(c) for c in OPTIONAL_TEXT],
-        F.when(F.col("revenue").rlike(PLAIN_DECIMAL_WITH_POINT), F.col("revenue").try_cast(MONEY)).alias("revenue"))
-    reason = (F.when(F.col("event_id").isNull(), F.lit("bad_event_id"))
-              .when(blank("user_id") | blank("session_id") | blank("event_type"), F.lit("missing_field"))
-              .when(F.col("event_timestamp").isNull(), F.lit("bad_timestamp")))
-    return typed.withColumn("reason", reason)
+        plain_revenue().alias("revenue"), reject_reason().alias("reason"))
 
 
 def quarantine(landing: DataFrame) -> DataFrame:

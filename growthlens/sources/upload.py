@@ -56,10 +56,14 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 def evaluate_uploads(raw: DataFrame, alpha: float = experiments.DEFAULT_ALPHA,
                      expected_split: float = experiments.DEFAULT_SPLIT) -> DataFrame:
-    """Each uploaded file as one two-arm experiment: sizes, rates, SRM, both tests, verdict."""
+    """Each uploaded file as one two-arm experiment: sizes, rates, SRM, both tests, verdict.
+
+    A file without a usable line has a row too, with empty arms.
+    """
     rows = parse_upload(raw)
     arms = experiments.to_arm_rows(rows, "upload_id")
-    stats = (experiments.sufficient_stats(arms, "upload_id")
+    stats = raw.select("upload_id").distinct().join(experiments.sufficient_stats(arms, "upload_id"), "upload_id", "left")
+    stats = (stats.fillna(0, [f"{count}_{arm}" for count in ("n", "conv", "vn") for arm in ("c", "t")])
              .withColumn("alpha", F.lit(float(alpha))).withColumn("expected_split", F.lit(float(expected_split)))
              .withColumn("duration_days", F.lit(experiments.DEFAULT_DURATION_DAYS)))
     res = experiments.evaluate(stats)

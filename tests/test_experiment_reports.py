@@ -96,7 +96,7 @@ def test_upload_evaluation_counts_and_rates(spark, odd_dir):
     for upload, g in lines.groupby("upload_id"):
         c, t = g[g.group_name == "control"], g[g.group_name == "treatment"]
         if len(c) + len(t) == 0:
-            assert upload not in got
+            assert (got[upload].n_control, got[upload].n_treatment, got[upload].ctrl_rate) == (0, 0, None)
             continue
         r = got[upload]
         assert (r.n_control, r.n_treatment) == (len(c), len(t))
