@@ -37,12 +37,6 @@ def week_monday(ts) -> Column:
     return F.date_from_unix_date(day - F.pmod(day + F.lit(3), F.lit(7)))
 
 
-def monday_of_date(d) -> Column:
-    """Monday of the ISO week of a date."""
-    day = F.unix_date(_col(d))
-    return F.date_from_unix_date(day - F.pmod(day + F.lit(3), F.lit(7)))
-
-
 def hour_start(ts) -> Column:
     """Timestamp truncated to the UTC hour."""
     micros = F.unix_micros(_col(ts))

@@ -256,13 +256,6 @@ def metrics_long(results: DataFrame) -> DataFrame:
     return wide.unpivot(["experiment_id"], LONG_METRICS, "metric", "value")
 
 
-def experiment_summary(results: DataFrame) -> DataFrame:
-    """The per-experiment verdict row."""
-    return results.select("experiment_id", F.col("n_total").alias("total_users"), "duration_days", "alpha",
-                          "srm_detected", _r("conv_p", 6, "conversion_p_value"), _r("aov_p", 6, "aov_p_value"),
-                          "conversion_winner", "aov_winner", "recommendation")
-
-
 def results_table(results: DataFrame) -> DataFrame:
     """Every statistic block per experiment as nested structs, rounded as reported."""
     return results.select(

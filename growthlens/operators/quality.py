@@ -64,27 +64,29 @@ def ab_constraint_check(assignments: DataFrame) -> DataFrame:
 def load_verification(event_log: DataFrame, assignments: DataFrame) -> DataFrame:
     """One row: distinct event ids, assignment rows, distinct users in the events."""
     ab_rows = assignments.agg(F.count(F.lit(1))).scalar()
+    users = event_log.agg(F.count_distinct("user_id")).scalar()  # apart, so no distinct count multiplies the rows
     return event_log.agg(F.count_distinct("event_id").alias("events_rows"), ab_rows.alias("ab_rows"),
-                         F.count_distinct("user_id").alias("unique_users"))
+                         users.alias("unique_users"))
 
 
 def duplicate_event_report(event_log: DataFrame) -> DataFrame:
     """Event ids delivered more than once: copies, first and last delivery, whether content differs.
 
-    Content is every column but the delivery time, compared as a struct, so NULLs compare
-    equal.  Counting distinct contents per id is planned as hash aggregation keyed by
-    (event_id, content) with partial aggregation on the map side, so even an id whose
-    copies are a large share of the log collapses before the shuffle.
+    Content is every column but the delivery time.  Each row is reduced to two hashes of it
+    before the shuffle, and an id's copies differ if any hash does, so neither wide rows nor
+    an id with very many copies burden a task.
     """
-    content = F.struct(*[c for c in event_log.columns if c not in ("event_id", "received_at")])
-    return (event_log.groupBy("event_id").agg(
+    content = [c for c in event_log.columns if c not in ("event_id", "received_at")]
+    nulls = [F.col(c).isNull() for c in content]  # a null column leaves a hash as it is
+    rows = event_log.select("event_id", "received_at", F.xxhash64(*content, *nulls).alias("h1"),
+                            F.xxhash64(F.lit(1), *content, *nulls).alias("h2"))
+    differs = (F.min("h1") != F.max("h1")) | (F.min("h2") != F.max("h2"))
+    return (rows.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.count_distinct(content).alias("_contents"))
-        .where(F.col("copies") > 1)
-        .select("event_id", "copies", "first_received_at", "last_received_at",
-                (F.col("_contents") > 1).alias("content_differs")))
+        differs.alias("content_differs"))
+        .where(F.col("copies") > 1))
 
 
 def assignment_conflicts(assignments: DataFrame) -> DataFrame:

@@ -17,13 +17,18 @@ def weekly_kpi_trend(events: DataFrame) -> DataFrame:
     """Per ISO week: users, sessions, orders, revenue, visitors, buyers and conversion."""
     ev = first_received(events)
     et = F.col("event_type")
-    weekly = ev.groupBy(C.week_monday("event_timestamp").alias("week")).agg(
+    # Distinct counts multiply the rows they read, so they read one row per session instead of the events.
+    sessions = ev.groupBy(C.week_monday("event_timestamp").alias("week"), "user_id", "session_id").agg(
+        F.max(C.flag(et == "page_view")).alias("viewed"),
+        F.count(F.when(et == "purchase", F.lit(1))).alias("orders"),
+        F.sum(F.when(et == "purchase", F.col("revenue"))).alias("revenue"))
+    weekly = sessions.groupBy("week").agg(
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count(F.when(et == "purchase", F.lit(1))).alias("orders"),
-        F.coalesce(C.money_sum(F.when(et == "purchase", F.col("revenue"))), F.lit(0).cast(MONEY_SUM)).alias("revenue"),
-        F.count_distinct(F.when(et == "page_view", F.col("user_id"))).alias("visitors"),
-        F.count_distinct(F.when(et == "purchase", F.col("user_id"))).alias("buyers"))
+        F.sum("orders").alias("orders"),
+        F.coalesce(C.money_sum("revenue"), F.lit(0).cast(MONEY_SUM)).alias("revenue"),
+        F.count_distinct(F.when(F.col("viewed") == 1, F.col("user_id"))).alias("visitors"),
+        F.count_distinct(F.when(F.col("orders") > 0, F.col("user_id"))).alias("buyers"))
     return weekly.withColumn("conv_pct", C.pct("buyers", "visitors")).orderBy("week")
 
 

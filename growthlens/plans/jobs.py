@@ -127,8 +127,8 @@ def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users acquired per week, counted with a sketch."""
-    return cohorts.cohort_sizes(_events(spark, data_dir), approx_rsd=APPROX_RSD)
+    """Users acquired per week; one row per user is left to count, so a sketch would save nothing."""
+    return cohorts.cohort_sizes(_events(spark, data_dir)).select("cohort_week", "cohort_size")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
