@@ -1,15 +1,18 @@
 """Benchmark items inside documents, also with other numbers, names and units.
 
 Texts become templates: numbers, units and names are typed placeholders, all other words
-stay, in lower case and without punctuation.  Windows of template words of the documents
-are joined by hash with those of the benchmark.  Windows that agree and keep the same
-distance from each other are one occurrence.  It counts if the placeholders are filled
-consistently, that is, if each value of the item has one value in the document.
+stay, in lower case and without punctuation.  Neighbouring words of one type share a
+placeholder, so values may differ in their number of words.  Windows of template words of the
+documents are joined by hash with those of the benchmark.  Windows that agree and come in the
+same order, within a stretch of at most twice the item's length, are one occurrence; words may
+be added or missing between them.  It counts if the placeholders are filled consistently, that
+is, if each value of the item has one value in the document.
 
 A document has an item if an occurrence covers half of the item's windows, or as many as
 thirteen words in a row have.  A window needs at least three words that are not
 placeholders, and an item without such a window (null, empty, very short) is never found.
-Documents and items with null ids take part; the result then has the null.
+Documents and items with null ids take part; the result then has the null.  Rows that share an
+id are judged each by its own text.
 """
 
 from __future__ import annotations
@@ -67,7 +70,7 @@ class Words(dict):
 
 
 def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(template word, is placeholder, word itself) for each word of ``text``, as arrays of hashes.
+    """(template word, is placeholder, what stands there) for each place of ``text``'s template, as arrays of hashes.
 
     A name is a capitalised word that does not begin a sentence, a unit is one behind a number.
     """
@@ -81,7 +84,11 @@ def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarra
     is_name = ((flags & _CAPITAL) > 0) & ((before & _STOP) == 0)
     made = np.select([is_number, is_unit, is_name],
                      [np.uint64(NUMBER), np.uint64(UNIT), np.uint64(NAME)], values)
-    return made, is_number | is_unit | is_name, values
+    slots = is_number | is_unit | is_name
+    starts = np.flatnonzero(~(slots & (made == np.concatenate((~made[:1], made[:-1])))))
+    inside = np.arange(len(made)) - np.repeat(starts, np.diff(starts, append=len(made)))
+    mixed = values * (2 * inside.astype(np.uint64) + np.uint64(1))  # a value's words count in their order
+    return made[starts], slots[starts], np.add.reduceat(mixed, starts) if len(starts) else values
 
 
 def windows(text: str, words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,7 +107,7 @@ def windows(text: str, words: Words, size: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def template_windows(texts: DataFrame, id_col: str, size: int, known: np.ndarray | None = None) -> DataFrame:
-    """(id, at, key, slots) of every window; with ``known``, a bit per key modulo its size, only of those set there."""
+    """(id, text_hash, at, key, slots) of every window; with ``known``, a bit per key modulo its size, only of those set there."""
     packed = None if known is None else known.tobytes()
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,11 +127,13 @@ def template_windows(texts: DataFrame, id_col: str, size: int, known: np.ndarray
                     fillings += [values[a:a + size][slots[a:a + size]] for a in at]
             if ids:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(places)),
-                     pa.array(np.concatenate(keys)), lists(fillings, np.int64)], ["id", "at", "key", "slots"])
+                    [*(batch.column(c).take(pa.array(np.concatenate(ids))) for c in ("id", "text_hash")),
+                     pa.array(np.concatenate(places)), pa.array(np.concatenate(keys)), lists(fillings, np.int64)],
+                    ["id", "text_hash", "at", "key", "slots"])
 
-    rows = texts.select(F.col(id_col).cast("long").alias("id"), text_of("text").alias("text"))
-    return rows.mapInArrow(find, "id bigint, at bigint, key bigint, slots array<bigint>")
+    rows = texts.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_of("text")).alias("text_hash"),
+                        text_of("text").alias("text"))
+    return rows.mapInArrow(find, "id bigint, text_hash bigint, at bigint, key bigint, slots array<bigint>")
 
 
 def key_filter(items: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
@@ -138,22 +147,73 @@ def key_filter(items: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     return known
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, item_id, matched, windows) for each document (doc_id, text) that has a benchmark item (item_id, text)."""
-    items = template_windows(benchmark, "item_id", size)
+def consistent(filled: Iterable[tuple[int, int]]) -> dict[int, int] | None:
+    """The one value that each value of the item has in the document, or None if one has several."""
+    values: dict[int, int] = {}
+    for own, other in filled:
+        if values.setdefault(own, other) != other:
+            return None
+    return values
+
+
+def largest_occurrence(pairs: list[dict], windows: int, reach: int) -> int:
+    """How many windows of an item the largest consistent occurrence among ``pairs`` of equal windows has.
+
+    Windows at one distance from the item's are a part.  An occurrence begins with a part and takes in
+    others, the least displaced first, as far as they keep the order and the values.
+    """
+    by_shift: dict[int, dict[int, list[tuple[int, int]]]] = {}
+    for p in pairs:
+        by_shift.setdefault(p["doc_at"] - p["at"], {})[p["at"]] = list(zip(p["slots"], p["doc_slots"]))
+    parts = {shift: part for shift, part in by_shift.items() if consistent(f for filled in part.values() for f in filled) is not None}
+    best = 0
+    for first in sorted(parts, key=lambda shift: -len(parts[shift])):
+        taken = dict.fromkeys(parts[first], first)
+        values = consistent(f for filled in parts[first].values() for f in filled)
+        for shift in sorted(parts, key=lambda other: abs(other - first)):
+            fresh = {at: filled for at, filled in parts[shift].items() if at not in taken
+                     and all((at < k) == (at + shift < k + s) and abs(at + shift - k - s) < reach for k, s in taken.items())}
+            joint = consistent([*values.items(), *(f for filled in fresh.values() for f in filled)]) if fresh else None
+            if joint is not None:
+                values = joint
+                taken |= dict.fromkeys(fresh, shift)
+        best = max(best, len(taken))
+        if best == windows:
+            break
+    return best
+
+
+def leaked_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """(doc_id, text_hash, item_id, matched, windows) for each text of ``docs`` that has an item of ``benchmark``."""
+    items = template_windows(benchmark, "item_id", size).withColumnsRenamed({"id": "item_id", "text_hash": "item_hash"})
     found = template_windows(docs, "doc_id", size, key_filter(items))
-    totals = items.groupBy("id").agg(F.count(F.lit(1)).alias("windows")).withColumnRenamed("id", "total_id")
-    pairs = found.withColumnsRenamed({"id": "doc_id", "at": "doc_at", "slots": "doc_slots"}).join(
-        items.withColumnsRenamed({"id": "item_id"}), "key")
-    # One occurrence of an item has at most one window for each of the item's words, so its lists are small.
-    places = pairs.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
-        F.count(F.lit(1)).alias("matched"), F.array_distinct(F.flatten(F.collect_list(
-            F.arrays_zip(F.col("slots").alias("own"), F.col("doc_slots").alias("other"))))).alias("filled"))
-    consistent = places.where(F.size("filled") == F.size(F.array_distinct("filled.own")))
-    best = consistent.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"))
+    totals = items.groupBy("item_id", "item_hash").agg(
+        F.count_distinct("at").alias("windows"), (2 * (F.max("at") + size)).alias("reach")).withColumnsRenamed(
+        {"item_id": "total_id", "item_hash": "total_hash"})
+    measured = items.join(totals, F.col("item_id").eqNullSafe(F.col("total_id")) & (F.col("item_hash") == F.col("total_hash")))
+    pairs = found.withColumnsRenamed({"id": "doc_id", "at": "doc_at", "slots": "doc_slots"}).join(measured, "key")
+    # Stretches of twice the reach that overlap by half: an occurrence lies whole in one of them, and their lists are small.
+    stretch = F.floor(F.col("doc_at") / F.col("reach"))
+    places = (pairs.withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+              .groupBy("doc_id", "text_hash", "item_id", "item_hash", "stretch", "windows", "reach")
+              .agg(F.collect_set(F.struct("at", "doc_at", "slots", "doc_slots")).alias("pairs")))
     enough = F.least(F.col("windows") * LEAST_SHARE, F.lit(RUN_WORDS - size + 1))
-    return (best.join(totals, best["item_id"].eqNullSafe(totals["total_id"])).where(F.col("matched") >= enough)
-            .select("doc_id", "item_id", "matched", "windows"))
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            matched = [largest_occurrence(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("pairs", "windows", "reach")))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "text_hash", "item_id", "windows")),
+                                              pa.array(matched, pa.int64())], ["doc_id", "text_hash", "item_id", "windows", "matched"])
+
+    return (places.where(F.size(F.array_distinct("pairs.at")) >= enough)
+            .mapInArrow(measure, "doc_id bigint, text_hash bigint, item_id bigint, windows bigint, matched bigint")
+            .where(F.col("matched") >= enough))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """(doc_id, item_id, matched, windows) for each document (doc_id, text) that has a benchmark item (item_id, text)."""
+    best = F.max(F.struct("matched", "windows")).alias("best")
+    return leaked_texts(docs, benchmark, size).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -28,6 +28,17 @@ def test_re_parameterised_items(spark):
     assert leaks.find_leaks(docs.limit(0), items).count() == leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_values_of_other_lengths_and_added_words(spark):
+    # Made up for the test.
+    item = ("yesterday morning before school 5 children were walking slowly towards the old market where Anna "
+            "was selling fresh bread with some honey on it")
+    docs = [(1, item.replace("Anna", "Mary Ann").replace("5", "5 000")), (2, item.replace("slowly", "very slowly").replace("fresh", "fresh warm")),
+            (3, "yesterday morning before school 5 children " + FILLER * 20 + "was selling fresh bread with some honey on it")]
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                             spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+
+
 def test_whole_items_and_no_others(spark, mid_dir):
     def plain(text):
         return " ".join("".join(c if c.isalnum() else " " for c in (text or "")).lower().split())
