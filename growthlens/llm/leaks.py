@@ -218,7 +218,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS)
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that have a benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaked = leaked_texts(docs, benchmark).select(F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash")).distinct()
+    same = docs["doc_id"].cast("long").eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(text_of("text")) == leaked["leaked_hash"])
+    return docs.join(leaked, same, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def test_values_of_other_lengths_and_added_words(spark):
     assert {r.doc_id for r in found.collect()} == {1, 2}
 
 
+def test_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, ITEMS[0][1]), (None, FILLER), (None, None), (7, FILLER), (7, ITEMS[0][1])], "doc_id long, text string")
+    clean = leaks.without_leaks(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([(None, FILLER), (None, None), (7, FILLER)], key=str)
+
+
 def test_whole_items_and_no_others(spark, mid_dir):
     def plain(text):
         return " ".join("".join(c if c.isalnum() else " " for c in (text or "")).lower().split())
