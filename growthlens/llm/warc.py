@@ -8,7 +8,8 @@ pages whose payload only rows without an id share.  A null html counts as an emp
 The reader takes members and plain records one after another and checks each: the member's
 checksum, the version line, the length, the payload's digest.  After a failed check it
 searches for the next member or version line that passes, goes on there, and reports the
-bytes between as a gap with the reason.
+bytes between as a gap with the reason.  What a damaged member unpacks to before the error is
+searched in the same way, so its valid records are returned too.
 """
 
 from __future__ import annotations
@@ -99,18 +100,32 @@ def write_archives(pages: DataFrame, path: str, revisit_from_bytes: int = 0, rec
      .text(path))
 
 
-def unpack(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and where it ends."""
+def unpack(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``start`` unpacks to, where reading ended, and what ended it before the member's end."""
     reader, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not reader.eof:
-            if at >= len(data):
-                raise Damaged("member is cut off")
+    while not reader.eof:
+        if at >= len(data):
+            return b"".join(parts), at, "member is cut off"
+        try:
             parts.append(reader.decompress(data[at:at + 65_536]))
-            at = min(at + 65_536, len(data))
-    except zlib.error as error:
-        raise Damaged(f"member: {error}") from None
-    return b"".join(parts), at - len(reader.unused_data)
+        except zlib.error as error:
+            last, at = unpack_to_error(data, start, at)
+            return b"".join([*parts, last]), at, f"member: {error}"
+        at = min(at + 65_536, len(data))
+    return b"".join(parts), at - len(reader.unused_data), None
+
+
+def unpack_to_error(data: memoryview, start: int, at: int) -> tuple[bytes, int]:
+    """What the bytes from ``at`` to the error add to the member at ``start``, and where the error is."""
+    reader, parts = zlib.decompressobj(31), []
+    for k in range(start, at, 65_536):
+        reader.decompress(data[k:k + 65_536])
+    try:
+        while True:
+            parts.append(reader.decompress(data[at:at + 1]))
+            at += 1
+    except zlib.error:
+        return b"".join(parts), at
 
 
 def parse_record(data: bytes, start: int) -> tuple[dict, int]:
@@ -143,30 +158,50 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
     return found, end + 4
 
 
-def records_at(data: bytes, start: int) -> tuple[list[dict], int]:
-    """The records of the member, or the plain record, at ``start`` and where it ends."""
+def records_in(content: bytes) -> tuple[list[dict], str | None]:
+    """All valid records of a member's content, and the first problem between them."""
+    found, at, problem = [], 0, None
+    while 0 <= at < len(content):
+        try:
+            one, at = parse_record(content, at)
+            found.append(one)
+        except Damaged as error:
+            problem = problem or str(error)
+            at = content.find(b"WARC/1.", at + 1)
+    return found, problem
+
+
+def records_at(data: bytes, start: int) -> tuple[list[dict], int, str | None, bool]:
+    """(records, end, problem, whether the end is sure) of the member, or the plain record, at ``start``."""
     if data[start:start + 2] != b"\x1f\x8b":
-        found, end = parse_record(data, start)
-        return [found], end
-    content, end = unpack(memoryview(data), start)
-    found, at = [], 0
-    while at < len(content):
-        one, at = parse_record(content, at)
-        found.append(one)
-    return found, end
+        try:
+            found, end = parse_record(data, start)
+        except Damaged as error:
+            return [], start, str(error), False
+        return [found], end, None, True
+    content, end, broken = unpack(memoryview(data), start)
+    found, problem = records_in(content)
+    return found, end, broken or problem, not broken
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict]]:
-    """(start, end, problem, record) of every record and of every gap between valid ones."""
+    """(start, end, problem, record) of every valid record and of every gap; a damaged member is part of a gap."""
     at, gap, problem = 0, None, None
+    saved, read_to = [], 0
     while at < len(data):
-        try:
-            found, end = records_at(data, at)
-        except Damaged as error:
+        found, end, wrong, sure = records_at(data, at)
+        if at < read_to and found and all(one in saved for one in found):
+            at = end  # stored uncompressed in the damaged member, and returned with it
+            continue
+        if wrong:
             if gap is None:
-                gap, problem = at, str(error)
-            following = BEGINNING.search(data, at + 1)
-            at = following.start() if following else len(data)
+                gap, problem = at, wrong
+            for one in found:
+                yield at, end, None, one
+            if found and not sure:
+                saved, read_to = found, end
+            following = None if sure else BEGINNING.search(data, at + 1)
+            at = end if sure else following.start() if following else len(data)
             continue
         if gap is not None:
             yield gap, at, problem, {}

@@ -68,6 +68,22 @@ def test_salvage_of_damaged_archives():
             (starts[3], starts[5]), (starts[11], starts[12]), (starts[20], starts[20] + 5), (starts[29], len(data))]
 
 
+def test_salvage_within_one_damaged_member():
+    # One member for all records, deliberately damaged for the test.
+    rng = random.Random(6)
+    parts = [one(i, rng.randbytes(3000)) for i in range(60)]
+    wrong = parts[7][:-50] + b"?" * 10 + parts[7][-40:]
+    whole = warc.member(b"".join(parts))
+    cases = {"digest": (warc.member(b"".join([*parts[:7], wrong, *parts[8:]])), [i for i in range(60) if i != 7]),
+             "checksum": (whole[:-6] + bytes([whole[-6] ^ 255]) + whole[-5:], list(range(60))),
+             "cut": (whole[:-2000], list(range(59))),
+             "stored": (warc.member(b"".join(parts), 0)[:-2000], list(range(59)))}
+    for data, want in cases.values():
+        found = list(warc.salvage(data + warc.member(one(99, b"next"))))
+        assert [f[3]["record_id"] for f in found if f[2] is None] == [f"urn:page:{i}" for i in [*want, 99]]
+        assert [(a, b) for a, b, why, _ in found if why] == [(0, len(data))]
+
+
 def test_members_above_16_mib_end_in_zero():
     assert warc.member(bytes(17 << 20))[-1] == 0
 
