@@ -45,6 +45,8 @@ PASSES = 2
 ADDED = 0.1
 WORD_START = "▁"
 TINY = 1e-200
+#: Letters of a word up to which plain products are tried before logarithms.
+SHORT = 200
 
 
 def vocabulary(name: str = "piece_bpe_32k.model", folder: str | None = None) -> dict[str, float]:
@@ -77,9 +79,9 @@ class Lattice:
                 node = node.setdefault(letter, {})
             node[""] = (weight * (1 - byte_weight), piece)
 
-    def arcs(self, spelled: str) -> Iterator[tuple[int, int, float, str]]:
-        """(from, to, weight, piece) of every piece in the word; bytes have the piece ''."""
-        for start, letter in enumerate(spelled):
+    def arcs(self, spelled: str, starts: Iterable[int] | None = None) -> Iterator[tuple[int, int, float, str]]:
+        """(from, to, weight, piece) of every piece in the word, or of those at ``starts``; bytes have the piece ''."""
+        for start in starts or range(len(spelled)):
             node = self.root
             single = False
             for end in range(start, len(spelled)):
@@ -91,7 +93,7 @@ class Lattice:
                     single |= end == start
                     yield start, end + 1, weight, piece
             if not single:
-                yield start, start + 1, self.byte ** len(letter.encode("utf-8", "replace")), ""
+                yield start, start + 1, self.byte ** len(spelled[start].encode("utf-8", "replace")), ""
 
     def log10(self, word: str) -> float:
         """log10 of the summed probability of all spellings.
@@ -115,7 +117,9 @@ class Lattice:
 
     def expected(self, word: str, counts: Counter) -> None:
         """Add to ``counts`` how often each piece is expected in a spelling of ``word``."""
-        spelled = WORD_START + word[:200]
+        spelled = WORD_START + word
+        if len(spelled) > SHORT:
+            return self.expected_by_logarithms(spelled, counts)
         arcs = list(self.arcs(spelled))
         before, behind = [0.0] * (len(spelled) + 1), [0.0] * (len(spelled) + 1)
         before[0] = behind[-1] = 1.0
@@ -123,12 +127,25 @@ class Lattice:
             before[end] += before[start] * weight
         total = before[-1]
         if total < 1e-290:
-            return
+            return self.expected_by_logarithms(spelled, counts)
         for start, end, weight, piece in reversed(arcs):
             share = weight * behind[end]
             behind[start] += share
             counts[piece] += before[start] * share / total
 
+    def expected_by_logarithms(self, spelled: str, counts: Counter) -> None:
+        """The same for words of any length, whose probability may be too small for a float."""
+        behind = [0.0] * (len(spelled) + 1)  # log10 of the summed probability of what follows
+        for start in reversed(range(len(spelled))):
+            ways = [math.log10(weight) + behind[end] for _, end, weight, _ in self.arcs(spelled, (start,))]
+            most = max(ways)
+            behind[start] = most + math.log10(sum(10 ** (way - most) for way in ways))
+        reached = [1.0] + [0.0] * len(spelled)
+        for start, end, weight, piece in self.arcs(spelled):
+            share = reached[start] * weight * 10 ** (behind[end] - behind[start])
+            reached[end] += share
+            counts[piece] += share
+
 
 def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split()

@@ -32,6 +32,19 @@ def test_lattice_sums_all_spellings():
     assert long == pytest.approx(lattice.log10("xy") + 4999 * 2 * math.log10(0.01 / 256), rel=1e-9)
 
 
+def test_expected_counts_of_long_and_unlikely_words():
+    lattice = lm.Lattice({"▁": 0.1, "a": 0.1, "b": 0.15, "ab": 0.25}, 0.01)
+    for word in ("語" * 60, "語" * 300 + "ab", "ab" * 5000):
+        counts = collections.Counter()
+        lattice.expected(word, counts)
+        assert sum(len(piece or "x") * n for piece, n in counts.items()) == pytest.approx(len(word) + 1)
+        assert ("ab" in word) == (counts["ab"] > 0)
+    short, long = collections.Counter(), collections.Counter()
+    lattice.expected("abbaab", short)
+    lattice.expected_by_logarithms("▁abbaab", long)
+    assert long == pytest.approx(short)
+
+
 @pytest.mark.parametrize("common", [0, 50, 400_000])
 def test_plain_word_model(spark, odd_dir, common):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(150)
