@@ -5,7 +5,8 @@ the runs of ``SEED_WORDS`` words in it.  Neighbouring windows mostly share their
 group travels as one packed string to the minimiser's bucket.  Equal windows have the same
 minimiser, so they meet there, and sorting the bucket's windows by digest (128 bits) and
 document finds the smallest document id of each.  Minimisers that only one document has are
-left out before, with a filter of fixed size.
+left out before, with a filter of fixed size.  The windows of a minimiser that has very many are
+not packed but grouped by their own digests, which spreads them over all tasks.
 
 Every word goes that lies in a window which a document with a smaller id has too.  Windows are
 judged on the input, not on what is left.  Null and empty texts have no words.  A document
@@ -31,9 +32,10 @@ SEED_WORDS = 6
 FILTER_BITS = 1 << 26
 #: Entries that a task remembers at a time: hashes of words, and packed strings already sent.
 REMEMBERED = 400_000
-#: Windows that a task sorts together; a larger bucket is sorted alone.
+#: Windows that a task sorts together; those of a larger bucket are grouped one by one.
 SORTED_TOGETHER = 200_000
 NO_ID = np.iinfo(np.int64).max
+PLACES = "k1 bigint, k2 bigint, id bigint, text_hash bigint, start bigint"
 
 
 class WordHashes(dict):
@@ -108,26 +110,28 @@ def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
     def seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches):
-            found = [np.unique(minimisers(t.as_py().encode("utf-8", "replace").split(), hashes, size))
-                     for t in batch.column("text")]
+            found, windows = zip(*(np.unique(minimisers(t.as_py().encode("utf-8", "replace").split(), hashes, size), return_counts=True)
+                                   for t in batch.column("text")))
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), batch.column("id").take(pa.array(owner))],
-                                             ["seed", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), batch.column("id").take(pa.array(owner)),
+                                              pa.array(np.concatenate(windows).astype(np.int64))], ["seed", "id", "windows"])
 
     low = F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1))
     some = F.coalesce("id", F.lit(int(NO_ID)))
-    shared = (rows.select("id", "text").mapInArrow(seeds, "seed bigint, id bigint").groupBy("seed")
-              .agg(F.min(some).alias("least"), F.max(some).alias("most")).where("least != most"))
-    parts = (shared.select((low / 32_768).cast("int").alias("part"), (low % 32_768).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")).collect())
-    known = np.zeros(FILTER_BITS // 8, np.uint8)
+    shared = (rows.select("id", "text").mapInArrow(seeds, "seed bigint, id bigint, windows bigint").groupBy("seed")
+              .agg(F.min(some).alias("least"), F.max(some).alias("most"), F.sum("windows").alias("windows")).where("least != most"))
+    parts = (shared.select((low / 32_768).cast("int").alias("part"), (low % 32_768).alias("bit"),
+                           (F.col("windows") > SORTED_TOGETHER).cast("int").alias("crowded"))
+             .groupBy("part", "crowded").agg(F.bitmap_construct_agg("bit").alias("bitmap")).collect())
+    known = np.zeros((2, FILTER_BITS // 8), np.uint8)
     for part in parts:
-        known[part.part * 4096:(part.part + 1) * 4096] = np.frombuffer(part.bitmap, np.uint8)
-    packed = known.tobytes()
+        known[part.crowded, part.part * 4096:(part.part + 1) * 4096] = np.frombuffer(part.bitmap, np.uint8)
+    any_crowded = bool(known[1].any())
+    packed, crowded = (known[0] & ~known[1]).tobytes(), known[1].tobytes() if any_crowded else b""
 
-    def is_shared(seed: int) -> int:
+    def is_shared(seed: int, bits: bytes = packed) -> int:
         place = seed & (FILTER_BITS - 1)
-        return packed[place >> 3] >> (place & 7) & 1
+        return bits[place >> 3] >> (place & 7) & 1
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sent = WordHashes(), {}
@@ -180,10 +184,31 @@ def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
     buckets = (rows.select("id", "text").mapInArrow(send, "seed bigint, id bigint, pack binary")
                .repartition("seed").sortWithinPartitions("seed")
                .mapInArrow(sort_buckets, "k1 bigint, k2 bigint, from bigint, to bigint, first bigint").distinct())
-    places = rows.mapInArrow(locate, "k1 bigint, k2 bigint, id bigint, text_hash bigint, start bigint")
-    return (places.join(buckets, ["k1", "k2"]).where(F.col("first") < F.coalesce("id", F.lit(int(NO_ID))))
-            .select("id", "text_hash", (F.col("start") + F.col("from")).alias("from"),
-                    (F.col("start") + F.col("to") + size - 1).alias("to")))
+    places = rows.mapInArrow(locate, PLACES)
+    spans = (places.join(buckets, ["k1", "k2"]).where(F.col("first") < some)
+             .select("id", "text_hash", (F.col("start") + F.col("from")).alias("from"),
+                     (F.col("start") + F.col("to") + size - 1).alias("to")))
+    if not any_crowded:
+        return spans
+
+    def crowded_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in slices(batches):
+            for n, text in enumerate(batch.column("text")):
+                found = [(start, window_digests(pack, size)) for seed, start, pack in packs(text.as_py(), hashes, size)
+                         if is_shared(seed, crowded)]
+                if found:
+                    keys = np.frombuffer(b"".join(d for _, part in found for d in part), np.int64).reshape(-1, 2)
+                    starts = np.concatenate([np.arange(start, start + len(part)) for start, part in found])
+                    owner = pa.array(np.full(len(starts), n))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[:, 0]), pa.array(keys[:, 1]), *(batch.column(c).take(owner) for c in ("id", "text_hash")),
+                         pa.array(starts)], ["k1", "k2", "id", "text_hash", "start"])
+
+    windows = rows.mapInArrow(crowded_windows, PLACES)
+    firsts = windows.groupBy("k1", "k2").agg(F.min(some).alias("first"), F.max(some).alias("last")).where("first != last")
+    return spans.unionByName(windows.join(firsts, ["k1", "k2"]).where(F.col("first") < some).select(
+        "id", "text_hash", F.col("start").alias("from"), (F.col("start") + size).alias("to")))
 
 
 def without_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
