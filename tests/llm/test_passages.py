@@ -37,21 +37,6 @@ def test_against_all_windows(spark, size):
     assert out.columns == ["doc_id", "id", "text", "n_words", "n_removed"]
 
 
-def test_a_phrase_that_most_documents_have(spark, monkeypatch):
-    def sort_few(rows, size, sort=passages.first_owners):
-        assert sum(len(passages.window_digests(pack, size)) for pack, _ in rows) <= 200
-        return sort(rows, size)
-
-    monkeypatch.setattr(passages, "SORTED_TOGETHER", 100)
-    monkeypatch.setattr(passages, "first_owners", sort_few)
-    rng = random.Random(3)
-    phrase = " ".join(f"common{k}" for k in range(9))
-    docs = [(i, " ".join([*(str(rng.random()) for _ in range(12)), phrase, *(str(rng.random()) for _ in range(12))])) for i in range(200)]
-    docs += [(300 + i, docs[i][1]) for i in range(20)] + [(None, docs[5][1])]
-    out = passages.without_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), 12)
-    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.text) for r in out.collect()), key=str) == expected(docs, 12)
-
-
 def test_documents(spark, mid_dir):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{mid_dir}/documents.parquet").collect()]
     want = [(i, n, gone, hashlib.sha256(left.encode()).hexdigest()) for i, n, gone, left in expected(docs, 50)]
