@@ -29,6 +29,17 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.col(f"`{name}`").cast("string"), F.lit(""))
 
 
+def key_filter(items: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap with the bit of every ``key`` set, modulo its size, a power of two; Spark builds it in parts of 4 KiB."""
+    low = F.col("key").bitwiseAND(F.lit(bits - 1))
+    parts = (items.select((low / 32_768).cast("int").alias("part"), (low % 32_768).alias("bit")).distinct()
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")).collect())
+    known = np.zeros(bits // 8, np.uint8)
+    for part in parts:
+        known[part.part * 4096:(part.part + 1) * 4096] = np.frombuffer(part.bitmap, np.uint8)
+    return known
+
+
 def lists(arrays: list[np.ndarray], kind) -> pa.Array:
     """A list column from one array per row."""
     offsets = np.zeros(len(arrays) + 1, np.int32)

@@ -25,7 +25,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.components import connected_components
@@ -40,6 +40,8 @@ BAND = 1.4
 REMEMBERED = 400_000
 #: Up to so many sets with one signature are compared with each other at once.
 FEW = 5
+#: And so many of the smaller groups of a signature with more.
+MANY = 16
 #: Shingles in a block of sets that are compared together.
 BLOCK = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -196,19 +198,28 @@ def alike(similarity: int, shared, a, b):
     return 100 * shared >= similarity * (a + b - shared)
 
 
+def similar_pairs(pairs: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar enough."""
+    both = (pairs.join(members.select(F.col("node").alias("a"), F.col("found").alias("left")), "a")
+            .join(members.select(F.col("node").alias("b"), F.col("found").alias("right")), "b"))
+    shared = F.size(F.array_intersect("left", "right"))
+    return both.where(alike(similarity, shared, F.size("left"), F.size("right"))).select("a", "b")
+
+
 def compared_in_blocks(places: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
     """Links (a, b) between similar sets that share a place and have different labels.
 
     ``places`` are (place, node, listed, asks) and ``members`` (node, label, found).  The sets that a place
     lists are dealt to blocks, and those that ask there are compared with every block.
     """
-    rows = places.join(members, "node")
-    blocks = rows.where("listed").groupBy("place").agg((1 + F.floor(F.sum(F.size("found")) / BLOCK)).alias("blocks"))
-    rows = rows.join(blocks, "place")
-    own = F.when(F.col("listed"), F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))).otherwise(F.array().cast("array<bigint>"))
-    dealt = rows.select("place", "node", "label", "found", F.explode(own).alias("block"), F.lit(0).alias("side")).unionByName(
-        rows.where("asks").select("place", "node", "label", "found", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
-                                  F.lit(1).alias("side")))
+    sizes = members.select("node", "label", F.size("found").alias("size"))
+    rows = places.join(sizes, "node")
+    blocks = rows.where("listed").groupBy("place").agg((1 + F.floor(F.sum("size") / BLOCK)).alias("blocks"))
+    own, every = F.pmod(F.xxhash64("node"), F.col("blocks")), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    # Where a set goes, and as what: 0 to be compared with, 1 to ask.
+    sides = F.concat(F.when(F.col("listed"), F.array(F.struct(own.alias("block"), F.lit(0).alias("side")))).otherwise(F.array()),
+                     F.when(F.col("asks"), F.transform(every, lambda b: F.struct(b.alias("block"), F.lit(1).alias("side")))).otherwise(F.array()))
+    dealt = rows.join(blocks, "place").select("place", "node", F.inline(sides)).join(members, "node")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held, index = None, [], None
@@ -272,11 +283,7 @@ def similar_sets(docs: DataFrame, similarity: int = 85, size: int = SHINGLE_WORD
     texts = rows.join(sources, (F.col("text_hash") == F.col("of_hash")) & F.col("id").eqNullSafe(F.col("of")))
     members = kept(texts.select("node", "text").mapInArrow(hashed, "node bigint, found array<bigint>").dropDuplicates(["node"]))
 
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    both = (pairs.join(members.select(F.col("node").alias("a"), F.col("found").alias("left")), "a")
-            .join(members.select(F.col("node").alias("b"), F.col("found").alias("right")), "b"))
-    shared: Column = F.size(F.array_intersect("left", "right"))
-    links = kept(both.where(alike(similarity, shared, F.size("left"), F.size("right"))).select("a", "b"))
+    links = kept(similar_pairs(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), members, similarity))
 
     labels = kept(labelled(nodes, links))
     crowds = kept(met.where("crowd IS NOT NULL").select("crowd", F.explode(F.array("a", "b")).alias("node")).distinct().join(labels, "node"))
@@ -284,14 +291,19 @@ def similar_sets(docs: DataFrame, similarity: int = 85, size: int = SHINGLE_WORD
     main = (crowds.groupBy("crowd", "label").agg(F.count(F.lit(1)).alias("size")).groupBy("crowd")
             .agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
     others = kept(crowds.join(main, "crowd").where("label != main"))
-    # They meet all of that group, and each other if they have several groups among them.
+    # They meet all of that group, and each other if they have several groups among them: a few in pairs.
     asking = others.select(F.col("main").alias("place"), "node").distinct()
     listed = asking.select("place").distinct().join(labels, F.col("place") == F.col("label")).select("place", "node")
-    among = others.where("groups > 2").select(F.xxhash64("crowd").alias("place"), "node").distinct()
+    several = others.where("groups > 2").select("crowd", "node", "label")
+    counted = several.join(several.groupBy("crowd").agg(F.count(F.lit(1)).alias("size")), "crowd")
+    among = counted.where(F.col("size") > MANY).select(F.xxhash64("crowd").alias("place"), "node").distinct()
+    met_others = (counted.where(F.col("size") <= MANY).groupBy("crowd").agg(F.array_sort(F.collect_list(F.struct("node", "label"))).alias("all"))
+                  .select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
+                  .where("x.node < y.node AND x.label != y.label").select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     places = (asking.withColumns({"listed": F.lit(False), "asks": F.lit(True)})
               .unionByName(listed.withColumns({"listed": F.lit(True), "asks": F.lit(False)}))
               .unionByName(among.withColumns({"listed": F.lit(True), "asks": F.lit(True)})))
-    more = compared_in_blocks(places, members.join(labels, "node"), similarity)
+    more = compared_in_blocks(places, members.join(labels, "node"), similarity).unionByName(similar_pairs(met_others, members, similarity))
     ends = connected_components(links.unionByName(kept(more)))
 
     named = sets.join(ends, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm.frames import lists, slices, text_of
+from growthlens.llm.frames import key_filter, lists, slices, text_of
 from growthlens.session import table_path
 
 WINDOW_WORDS = 5
@@ -136,17 +136,6 @@ def template_windows(texts: DataFrame, id_col: str, size: int, known: np.ndarray
     return rows.mapInArrow(find, "id bigint, text_hash bigint, at bigint, key bigint, slots array<bigint>")
 
 
-def key_filter(items: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bitmap of fixed size with the bit of every window key set; Spark builds it in parts of 4 KiB."""
-    low = F.col("key").bitwiseAND(F.lit(bits - 1))
-    parts = (items.select((low / 32_768).cast("int").alias("part"), (low % 32_768).alias("bit")).distinct()
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")).collect())
-    known = np.zeros(bits // 8, np.uint8)
-    for part in parts:
-        known[part.part * 4096:(part.part + 1) * 4096] = np.frombuffer(part.bitmap, np.uint8)
-    return known
-
-
 def consistent(filled: Iterable[tuple[int, int]]) -> dict[int, int] | None:
     """The one value that each value of the item has in the document, or None if one has several."""
     values: dict[int, int] = {}
@@ -186,7 +175,7 @@ def largest_occurrence(pairs: list[dict], windows: int, reach: int) -> int:
 def leaked_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, text_hash, item_id, matched, windows) for each text of ``docs`` that has an item of ``benchmark``."""
     items = template_windows(benchmark, "item_id", size).withColumnsRenamed({"id": "item_id", "text_hash": "item_hash"})
-    found = template_windows(docs, "doc_id", size, key_filter(items))
+    found = template_windows(docs, "doc_id", size, key_filter(items, FILTER_BITS))
     totals = items.groupBy("item_id", "item_hash").agg(
         F.count_distinct("at").alias("windows"), (2 * (F.max("at") + size)).alias("reach")).withColumnsRenamed(
         {"item_id": "total_id", "item_hash": "total_hash"})

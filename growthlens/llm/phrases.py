@@ -4,7 +4,8 @@ All occurrences are counted in the suffixes of the texts, cut off after three wo
 builds suffix trees larger than memory.  First the tree is divided: a prefix that more suffixes
 have than the memory budget allows is lengthened by a word, until all fit.  Prefixes are then put
 in groups of about the budget.  Each group builds its own subtrees, from its suffixes in sorted
-order, and a phrase's count is the sum of the leaves below it.
+order, and a phrase's count is the sum of the leaves below it.  What is too rare to be in a phrase is
+not followed: such words, and such pairs of words, end a suffix.
 
 Upper-case A-Z counts as lower case.  Phrases do not cross ``.,;:!?`` or line ends; words are what
 spaces and tabs separate.  A null text has no words, a null language is ``und``, and rows that
@@ -18,17 +19,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthlens.llm.frames import text_of, with_end
+from growthlens.llm.frames import key_filter, text_of, with_end
 from growthlens.session import kept, table_path
 
 LONGEST = 3
 #: Suffixes in a group of subtrees.
 BUDGET = 4_000_000
 #: Words that a task counts together before it passes the counts on.
-COUNTED_TOGETHER = 1 << 20
+COUNTED_TOGETHER = (1 << 21) - 8
+#: Most bits of a filter for what is frequent enough to be in a phrase; the count of such words or pairs sets its size.
+FILTER_BITS = 1 << 29
 #: Bits of a word's code there.
 CODE_BITS = 21
 BREAK = b"\xff"  # never part of UTF-8
@@ -40,55 +44,98 @@ COUNTS = "lang string, w1 string, w2 string, w3 string, n bigint"
 
 
 class Codes(dict):
-    """Numbers for words as they come; 0 is a break."""
+    """Numbers for the words of one language as they come; 0 is a break, and stands for words that are not ``frequent``."""
 
-    def __init__(self):
+    def __init__(self, lang: str, frequent: np.ndarray | None):
         super().__init__({BREAK: 0})
+        self.seed, self.frequent, self.names, self.keys = xxhash.xxh3_64_intdigest(lang), frequent, [b""], np.zeros(1_024, np.int64)
 
     def __missing__(self, word: bytes) -> int:
-        code = self[word] = len(self)
+        code, key = 0, xxhash.xxh3_64_intdigest(word, self.seed) >> 1
+        if self.frequent is None or is_set(self.frequent, key):
+            code = len(self.names)
+            self.names.append(word)
+            if code == len(self.keys):
+                self.keys = np.concatenate((self.keys, np.zeros(code, np.int64)))
+            self.keys[code] = key
+        self[word] = code
         return code
 
 
-def sequences(docs: DataFrame, length: int, within: set[tuple[str, ...]] | None = None) -> DataFrame:
-    """Counts of the sequences of ``length`` words in (lang, text), partial ones: a sequence may have several rows.
+def is_set(bits: np.ndarray, key):
+    """Whether a filter has the bit of a key, or of each key of an array."""
+    place = key & (len(bits) * 8 - 1)
+    return bits[place >> 3] >> (place & 7) & 1 > 0
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64)
+    return ((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(1)).astype(np.int64)
+
+
+def filter_of(keys: DataFrame) -> np.ndarray:
+    """A filter that lets the distinct ``keys`` through and few others, of at most ``FILTER_BITS``."""
+    keys = kept(keys)
+    return key_filter(keys, min(FILTER_BITS, 1 << (16 * keys.count() + 32_768).bit_length()))
+
 
-    A sequence that a break cuts short has empty words at its end.  With ``within``, only
-    sequences count whose language and all words but the last are one of its tuples.
+def counted_codes(batches: Iterable[pa.RecordBatch], length: int, words: np.ndarray | None,
+                  pairs: np.ndarray | None) -> Iterator[tuple[str, Codes, np.ndarray, np.ndarray]]:
+    """(language, its codes, sequences, counts) of the sequences of ``length`` words in batches of (lang, text).
+
+    A sequence is its codes in one number, with 0 from where a break cuts it short.  Words and pairs of
+    words that the filters do not have are breaks too.
     """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, found, held = Codes(), {}, 0
-        for batch in with_end(batches):
-            for lang, text in zip(*(batch.columns if batch is not None else ((), ()))):
-                words = text.as_py().encode("utf-8", "replace").translate(_PLAIN).replace(BREAK, b" \xff ").split()
-                for at in range(0, len(words), COUNTED_TOGETHER):
-                    part = words[at:at + COUNTED_TOGETHER + length - 1]
-                    if held + len(part) > COUNTED_TOGETHER:
-                        yield from counted(codes, found)
-                        codes, found, held = Codes(), {}, 0
-                    held += len(part)
-                    found.setdefault(lang.as_py(), []).append(packed(np.fromiter(map(codes.__getitem__, part), np.int64, len(part)),
-                                                                     min(COUNTED_TOGETHER, len(words) - at)))
-        yield from counted(codes, found)
-
-    def packed(codes: np.ndarray, starts: int) -> np.ndarray:
-        """The sequence from each of the first ``starts`` places as one number."""
+    def packed(codes: np.ndarray, keys: np.ndarray, starts: int) -> np.ndarray:
         padded = np.concatenate((codes, np.zeros(length - 1, np.int64)))
         out = padded[:starts]
         goes_on = out > 0
+        together = np.ones(len(padded), bool)
+        if pairs is not None:
+            together[:-1] = is_set(pairs, pair_keys(keys[padded[:-1]], keys[padded[1:]]))
         for k in range(1, length):
             following = padded[k:k + starts]
-            goes_on = goes_on & (following > 0)
+            goes_on = goes_on & (following > 0) & together[k - 1:k - 1 + starts]
             out = out << CODE_BITS | following * goes_on
         return out[padded[:starts] > 0]
 
-    def counted(codes: Codes, found: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        names = pa.array([b"", *list(codes)[1:]], pa.binary()).cast(pa.string())
-        for lang, parts in found.items():
-            keys, n = np.unique(np.concatenate(parts), return_counts=True)
+    def counted() -> Iterator[tuple[str, Codes, np.ndarray, np.ndarray]]:
+        for lang, (codes, parts) in found.items():
+            yield lang, codes, *np.unique(np.concatenate(parts), return_counts=True)
+
+    found, held = {}, 0
+    for batch in batches:
+        for lang, text in zip(*batch.columns):
+            split = text.as_py().encode("utf-8", "replace").translate(_PLAIN).replace(BREAK, b" \xff ").split()
+            for at in range(0, len(split), COUNTED_TOGETHER):
+                part = split[at:at + COUNTED_TOGETHER + length - 1]
+                if held + len(part) > COUNTED_TOGETHER:
+                    yield from counted()
+                    found, held = {}, 0
+                held += len(part)
+                name = lang.as_py()
+                if name not in found:
+                    found[name] = Codes(name, words), []
+                codes, parts = found[name]
+                numbers = np.fromiter(map(codes.__getitem__, part), np.int64, len(part))
+                parts.append(packed(numbers, codes.keys, min(COUNTED_TOGETHER, len(split) - at)))
+    yield from counted()
+
+
+def sequences(docs: DataFrame, length: int, words: np.ndarray | None = None, pairs: np.ndarray | None = None,
+              within: set[tuple[str, ...]] | None = None) -> DataFrame:
+    """Counts of the sequences of ``length`` words in (lang, text), partial ones: a sequence may have several rows.
+
+    A sequence that a break cuts short has empty words at its end.  ``words`` and ``pairs`` are filters
+    for those frequent enough.  With ``within``, only sequences count whose language and all words but
+    the last are one of its tuples.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, codes, keys, n in counted_codes(batches, length, words, pairs):
+            names = pa.array(codes.names, pa.binary()).cast(pa.string())
             places = [keys >> CODE_BITS * (length - 1 - k) & (1 << CODE_BITS) - 1 for k in range(length)]
             if within is not None:
-                wanted = [tuple(codes.get(w.encode(), -1) for w in known) for lang_, *known in within if lang_ == lang]
+                wanted = [[codes.get(w.encode(), 0) for w in known] for of, *known in within if of == lang]
                 chosen = np.isin(keys >> CODE_BITS, [sum(c << CODE_BITS * (length - 2 - k) for k, c in enumerate(known))
                                                      for known in wanted if min(known) > 0])
                 places, n = [p[chosen] for p in places], n[chosen]
@@ -101,6 +148,29 @@ def sequences(docs: DataFrame, length: int, within: set[tuple[str, ...]] | None
     return docs.mapInArrow(count, COUNTS)
 
 
+def frequent_words(singles: DataFrame) -> np.ndarray:
+    """A filter for the words (lang, w1)."""
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seeds = {lang: xxhash.xxh3_64_intdigest(lang) for lang in batch.column("lang").unique().to_pylist()}
+            found = [xxhash.xxh3_64_intdigest(word, seeds[lang]) >> 1 for lang, word in zip(*(c.to_pylist() for c in batch.columns))]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["key"])
+
+    return filter_of(singles.select("lang", "w1").mapInArrow(name, "key bigint"))
+
+
+def frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> np.ndarray:
+    """A filter for the pairs of words that follow each other ``least`` times or more; only their hashes are counted."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, codes, keys, n in counted_codes(batches, 2, words, None):
+            whole = keys & (1 << CODE_BITS) - 1 > 0
+            found = pair_keys(codes.keys[keys[whole] >> CODE_BITS], codes.keys[keys[whole] & (1 << CODE_BITS) - 1])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[whole])], ["key", "n"])
+
+    return filter_of(docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+                     .where(F.col("n") >= least).select("key"))
+
+
 def subtree_totals(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Nodes with ``least`` occurrences or more of the trees whose leaves come in order, with the sums of their leaves.
 
@@ -140,6 +210,8 @@ def phrase_counts(docs: DataFrame, least: int, budget: int = BUDGET) -> tuple[Da
     words = singles.groupBy("lang").agg(F.sum("n").alias("n"))
     total = singles.agg(F.sum("n")).first()[0] or 0
     # Prefixes that are lengthened; at each length there are at most total / budget.
+    frequent = frequent_words(singles.where(F.col("n") >= least))
+    pairs = frequent_pairs(docs, frequent, least)
     crowded, level = [], singles.where(F.col("n") > budget).collect()
     while level:
         crowded += level
@@ -147,7 +219,7 @@ def phrase_counts(docs: DataFrame, least: int, budget: int = BUDGET) -> tuple[Da
         if length == LONGEST:
             break
         within = {tuple(r[:length]) for r in level}
-        level = [r for r in sequences(docs, length, within).groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
+        level = [r for r in sequences(docs, length, frequent, None, within).groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
                  .where(F.col("n") > budget).collect() if r[length] != ""]
     longer = spark.createDataFrame(crowded, COUNTS)
 
@@ -157,7 +229,7 @@ def phrase_counts(docs: DataFrame, least: int, budget: int = BUDGET) -> tuple[Da
 
     root = F.when(is_crowded(2), 3).when(is_crowded(1), 2).otherwise(1)
     prefix = F.array(*[F.when(F.col("root") > k, F.col(w)) for k, w in enumerate(WORDS)])
-    leaves = sequences(docs, LONGEST).withColumn("root", root)
+    leaves = sequences(docs, LONGEST, frequent, pairs).withColumn("root", root)
     nodes = (leaves.repartition(1 + total // budget, "lang", prefix).sortWithinPartitions("w1", "lang", "w2", "w3")
              .mapInArrow(lambda batches: subtree_totals(batches, least), COUNTS))
     return nodes.unionByName(longer.where(F.col("n") >= least)), words
