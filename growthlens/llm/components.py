@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from growthlens.session import kept
 
 
+#: Links for which a task is worth starting.
+LINKS_A_TASK = 200_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is named by its smallest node.
 
@@ -25,12 +29,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = kept(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = state(stars)
     while before[0]:
+        tasks = 1 + before[0] // LINKS_A_TASK
+        stars = stars.coalesce(tasks)
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = smallest(both).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).coalesce(tasks)
         roots = smallest(large)
         moved = large.join(roots, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        stars = kept(moved.unionByName(roots.select("a", F.col("m").alias("b"))).distinct())
+        stars = kept(moved.unionByName(roots.select("a", F.col("m").alias("b"))).coalesce(tasks).distinct().coalesce(tasks))
         after = state(stars)
         if after == before:
             break

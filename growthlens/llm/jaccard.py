@@ -188,7 +188,7 @@ def meetings(signatures_of: DataFrame) -> DataFrame:
                 crowded, keys, nodes = None, keys[len(keys) - held:], nodes[len(nodes) - held:]
 
     # Which set comes first differs between signatures, lest one that is like no other always does.
-    turn = F.xxhash64("node", F.pmod("signature", F.lit(3)))
+    turn = F.xxhash64("node", F.pmod("signature", F.lit(2)))
     return (signatures_of.repartition("signature").sortWithinPartitions("signature", turn, "node")
             .mapInArrow(meet, "a bigint, b bigint, crowd bigint").distinct())
 
@@ -304,7 +304,11 @@ def similar_sets(docs: DataFrame, similarity: int = 85, size: int = SHINGLE_WORD
               .unionByName(listed.withColumns({"listed": F.lit(True), "asks": F.lit(False)}))
               .unionByName(among.withColumns({"listed": F.lit(True), "asks": F.lit(True)})))
     more = compared_in_blocks(places, members.join(labels, "node"), similarity).unionByName(similar_pairs(met_others, members, similarity))
-    ends = connected_components(links.unionByName(kept(more)))
+    # Only the groups are left to be connected.
+    bridges = (more.join(labels.select(F.col("node").alias("a"), F.col("label").alias("x")), "a")
+               .join(labels.select(F.col("node").alias("b"), F.col("label").alias("y")), "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
+    joined = connected_components(bridges).withColumnRenamed("node", "label")
+    ends = labels.join(joined, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
 
     named = sets.join(ends, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("component_id"))

@@ -15,6 +15,8 @@ repeat a document count each time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,9 @@ BUDGET = 4_000_000
 COUNTED_TOGETHER = (1 << 21) - 8
 #: Most bits of a filter for what is frequent enough to be in a phrase; the count of such words or pairs sets its size.
 FILTER_BITS = 1 << 29
-#: Bits of a word's code there.
+#: Bits of a word's place there, and what marks words that only end sequences.
 CODE_BITS = 21
+AHEAD = 1 << 40
 BREAK = b"\xff"  # never part of UTF-8
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
@@ -44,28 +47,22 @@ COUNTS = "lang string, w1 string, w2 string, w3 string, n bigint"
 
 
 class Codes(dict):
-    """Numbers for the words of one language as they come; 0 is a break, and stands for words that are not ``frequent``."""
-
-    def __init__(self, lang: str, frequent: np.ndarray | None):
-        super().__init__({BREAK: 0})
-        self.seed, self.frequent, self.names, self.keys = xxhash.xxh3_64_intdigest(lang), frequent, [b""], np.zeros(1_024, np.int64)
+    """Numbers for words as they come; 0 is a break."""
 
     def __missing__(self, word: bytes) -> int:
-        code, key = 0, xxhash.xxh3_64_intdigest(word, self.seed) >> 1
-        if self.frequent is None or is_set(self.frequent, key):
-            code = len(self.names)
-            self.names.append(word)
-            if code == len(self.keys):
-                self.keys = np.concatenate((self.keys, np.zeros(code, np.int64)))
-            self.keys[code] = key
-        self[word] = code
+        code = self[word] = len(self)
         return code
 
 
-def is_set(bits: np.ndarray, key):
-    """Whether a filter has the bit of a key, or of each key of an array."""
-    place = key & (len(bits) * 8 - 1)
-    return bits[place >> 3] >> (place & 7) & 1 > 0
+def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a filter has the bit of each key."""
+    place = keys & (len(bits) * 8 - 1)
+    return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
+
+
+def word_keys(lang: str, words: Iterable[bytes]) -> np.ndarray:
+    seed, digest = xxhash.xxh3_64_intdigest(lang), xxhash.xxh3_64_intdigest
+    return np.array([digest(word, seed) >> 1 for word in words], np.int64)
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -79,47 +76,65 @@ def filter_of(keys: DataFrame) -> np.ndarray:
     return key_filter(keys, min(FILTER_BITS, 1 << (16 * keys.count() + 32_768).bit_length()))
 
 
-def counted_codes(batches: Iterable[pa.RecordBatch], length: int, words: np.ndarray | None,
-                  pairs: np.ndarray | None) -> Iterator[tuple[str, Codes, np.ndarray, np.ndarray]]:
-    """(language, its codes, sequences, counts) of the sequences of ``length`` words in batches of (lang, text).
+@dataclass
+class Counted:
+    """Sequences of words of one language, each as the places of its words in ``words`` in one number, with counts.
 
-    A sequence is its codes in one number, with 0 from where a break cuts it short.  Words and pairs of
-    words that the filters do not have are breaks too.
+    A sequence that a break cuts short has zeros at its end.
     """
-    def packed(codes: np.ndarray, keys: np.ndarray, starts: int) -> np.ndarray:
-        padded = np.concatenate((codes, np.zeros(length - 1, np.int64)))
-        out = padded[:starts]
-        goes_on = out > 0
-        together = np.ones(len(padded), bool)
+    lang: str
+    words: list[bytes]
+    keys: np.ndarray
+    sequences: np.ndarray
+    n: np.ndarray
+
+    def places(self, length: int) -> list[np.ndarray]:
+        return [self.sequences >> CODE_BITS * (length - 1 - k) & (1 << CODE_BITS) - 1 for k in range(length)]
+
+
+def counted(lang: str, codes: Codes, parts: list[np.ndarray], length: int, words: np.ndarray | None, pairs: np.ndarray | None) -> Counted:
+    """The sequences of ``length`` words in texts given as codes; what the filters do not have is a break."""
+    names = list(codes)
+    keys = np.zeros(len(names), np.int64) if words is None else word_keys(lang, names)
+    stay = np.arange(len(names)) > 0
+    if words is not None:
+        stay &= is_set(words, keys)
+    number = np.cumsum(stay) * stay
+    keys = np.append(0, keys[stay])
+    text = np.concatenate(parts)
+    ahead = text >= AHEAD
+    first = number[text - AHEAD * ahead]
+    padded = np.append(first, np.zeros(length, np.int64))
+    out, goes_on = first, first > 0
+    for k in range(1, length):
+        following = padded[k:k + len(first)]
+        goes_on = goes_on & (following > 0)
         if pairs is not None:
-            together[:-1] = is_set(pairs, pair_keys(keys[padded[:-1]], keys[padded[1:]]))
-        for k in range(1, length):
-            following = padded[k:k + starts]
-            goes_on = goes_on & (following > 0) & together[k - 1:k - 1 + starts]
-            out = out << CODE_BITS | following * goes_on
-        return out[padded[:starts] > 0]
-
-    def counted() -> Iterator[tuple[str, Codes, np.ndarray, np.ndarray]]:
-        for lang, (codes, parts) in found.items():
-            yield lang, codes, *np.unique(np.concatenate(parts), return_counts=True)
-
-    found, held = {}, 0
+            goes_on[goes_on] = is_set(pairs, pair_keys(keys[padded[k - 1:k - 1 + len(first)][goes_on]], keys[following[goes_on]]))
+        out = out << CODE_BITS | following * goes_on
+    sequences, n = np.unique(out[(first > 0) & ~ahead], return_counts=True)
+    return Counted(lang, [b"", *compress(names, stay.tolist())], keys, sequences, n)
+
+
+def all_counted(batches: Iterable[pa.RecordBatch], length: int, words: np.ndarray | None = None, pairs: np.ndarray | None = None) -> Iterator[Counted]:
+    """Counts of the sequences of ``length`` words in batches of (lang, text), of some texts at a time."""
+    held, size = {}, 0
     for batch in batches:
         for lang, text in zip(*batch.columns):
             split = text.as_py().encode("utf-8", "replace").translate(_PLAIN).replace(BREAK, b" \xff ").split()
             for at in range(0, len(split), COUNTED_TOGETHER):
                 part = split[at:at + COUNTED_TOGETHER + length - 1]
-                if held + len(part) > COUNTED_TOGETHER:
-                    yield from counted()
-                    found, held = {}, 0
-                held += len(part)
-                name = lang.as_py()
-                if name not in found:
-                    found[name] = Codes(name, words), []
-                codes, parts = found[name]
+                if size + len(part) > COUNTED_TOGETHER:
+                    for name, (codes, parts) in held.items():
+                        yield counted(name, codes, parts, length, words, pairs)
+                    held, size = {}, 0
+                size += len(part)
+                codes, parts = held.setdefault(lang.as_py(), (Codes({BREAK: 0}), []))
                 numbers = np.fromiter(map(codes.__getitem__, part), np.int64, len(part))
-                parts.append(packed(numbers, codes.keys, min(COUNTED_TOGETHER, len(split) - at)))
-    yield from counted()
+                numbers[COUNTED_TOGETHER:] += AHEAD  # the next part begins with these
+                parts += [numbers, np.zeros(1, np.int64)]
+    for name, (codes, parts) in held.items():
+        yield counted(name, codes, parts, length, words, pairs)
 
 
 def sequences(docs: DataFrame, length: int, words: np.ndarray | None = None, pairs: np.ndarray | None = None,
@@ -131,19 +146,20 @@ def sequences(docs: DataFrame, length: int, words: np.ndarray | None = None, pai
     the last are one of its tuples.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, codes, keys, n in counted_codes(batches, length, words, pairs):
-            names = pa.array(codes.names, pa.binary()).cast(pa.string())
-            places = [keys >> CODE_BITS * (length - 1 - k) & (1 << CODE_BITS) - 1 for k in range(length)]
+        for found in all_counted(batches, length, words, pairs):
+            names = pa.array(found.words, pa.binary()).cast(pa.string())
+            places, n = found.places(length), found.n
             if within is not None:
-                wanted = [[codes.get(w.encode(), 0) for w in known] for of, *known in within if of == lang]
-                chosen = np.isin(keys >> CODE_BITS, [sum(c << CODE_BITS * (length - 2 - k) for k, c in enumerate(known))
-                                                     for known in wanted if min(known) > 0])
+                number = {w: k for k, w in enumerate(found.words)}
+                wanted = [[number.get(w.encode(), 0) for w in known] for lang, *known in within if lang == found.lang]
+                chosen = np.isin(found.sequences >> CODE_BITS, [sum(c << CODE_BITS * (length - 2 - k) for k, c in enumerate(known))
+                                                                for known in wanted if min(known) > 0])
                 places, n = [p[chosen] for p in places], n[chosen]
             for at in range(0, len(n), 65_536):
                 columns = [names.take(pa.array(p[at:at + 65_536])) for p in places]
                 size = len(columns[0])
                 columns += [pa.array([""] * size)] * (LONGEST - length)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * size), *columns, pa.array(n[at:at + 65_536])], ["lang", *WORDS, "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([found.lang] * size), *columns, pa.array(n[at:at + 65_536])], ["lang", *WORDS, "n"])
 
     return docs.mapInArrow(count, COUNTS)
 
@@ -152,9 +168,9 @@ def frequent_words(singles: DataFrame) -> np.ndarray:
     """A filter for the words (lang, w1)."""
     def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seeds = {lang: xxhash.xxh3_64_intdigest(lang) for lang in batch.column("lang").unique().to_pylist()}
-            found = [xxhash.xxh3_64_intdigest(word, seeds[lang]) >> 1 for lang, word in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["key"])
+            words = batch.column("w1").cast(pa.binary())
+            for lang in batch.column("lang").unique():
+                yield pa.RecordBatch.from_arrays([pa.array(word_keys(lang.as_py(), words.filter(pc.equal(batch.column("lang"), lang)).to_pylist()))], ["key"])
 
     return filter_of(singles.select("lang", "w1").mapInArrow(name, "key bigint"))
 
@@ -162,10 +178,10 @@ def frequent_words(singles: DataFrame) -> np.ndarray:
 def frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> np.ndarray:
     """A filter for the pairs of words that follow each other ``least`` times or more; only their hashes are counted."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, codes, keys, n in counted_codes(batches, 2, words, None):
-            whole = keys & (1 << CODE_BITS) - 1 > 0
-            found = pair_keys(codes.keys[keys[whole] >> CODE_BITS], codes.keys[keys[whole] & (1 << CODE_BITS) - 1])
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[whole])], ["key", "n"])
+        for found in all_counted(batches, 2, words):
+            first, second = found.places(2)
+            whole = second > 0
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(found.keys[first[whole]], found.keys[second[whole]])), pa.array(found.n[whole])], ["key", "n"])
 
     return filter_of(docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
                      .where(F.col("n") >= least).select("key"))
