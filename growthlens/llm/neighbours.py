@@ -4,13 +4,16 @@ Every vector starts with the nearest of those that ``ORDERS`` random orders put
 order sorts the vectors by the signs of random projections, and all pairs within a block of it
 are compared.  NN-descent then improves the lists: Spark joins bring together, at each vector,
 its neighbours and those that have it as a neighbour, each learns which of the others are
-nearer than what it has, and the lists are merged.  A search is greedy: it starts from what the
-random orders put beside the query, looks up the lists of the nearest vectors found so far, and
-goes on from there.  What it finds is scored in double precision on the original vectors.
+nearer than what it has, and the lists are merged.  That is repeated until the lists hardly get
+nearer.  A search is greedy: it starts from what the random orders put beside the query, looks up
+the lists of the nearest vectors found so far, and goes on until it has looked up those of the
+``HELD`` nearest.  What it finds is scored in double precision on the original vectors.
 
 So that the largest inner products are the nearest neighbours, the graph is built on vectors with
-one more component, which gives all the length of the longest; queries have 0 there.  Equal vectors are one node, so
-a vector with many copies costs no more than another; a result has the smallest ids of the copies.
+one more component, which gives all the length of the longest; queries have 0 there.  Up to
+``OUTLIERS`` vectors that are far longer than all others would leave these no room, so they stay out
+of the graph and each query is compared with them.  Equal vectors are one node, so a vector with many
+copies costs no more than another; a result has the smallest ids of the copies.
 
 Rows whose id or vector is null, whose vector is zero, or has null or non-finite components take no
 part.  Rows that repeat an id are candidates once each.
@@ -19,6 +22,7 @@ part.  Rows that repeat an id are candidates once each.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +37,14 @@ LIST = 32
 JOINED = 20
 ORDERS = 14
 BLOCK = 4_096
-DESCENTS = 1
-#: Rounds of a search, and lists that each looks up.
-ROUNDS = 3
-LOOKED_UP = 20
+#: The graph is done when a round of NN-descent brings the lists nearer by less than this share.
+LEAST_GAIN = 0.002
+#: Nearest vectors whose lists a search looks up in the end, and lists that it looks up at a time.
+HELD = 160
+LOOKED_UP = 32
+#: Vectors more than ``FAR_LONGER`` times as long as the next are outliers, if they are so few.
+OUTLIERS = 100
+FAR_LONGER = 2
 
 
 def usable(vector: str = "vector") -> Column:
@@ -205,46 +213,63 @@ def descend(graph: DataFrame, codes: DataFrame) -> DataFrame:
 
 def build_graph(codes: DataFrame, count: int) -> DataFrame:
     """(id, ids, near): for each of ``count`` vectors its nearest others, nearest first."""
+    def nearness(lists_: DataFrame) -> float:
+        return lists_.agg(F.avg(F.aggregate("near", F.lit(0.0), lambda total, x: total + x))).first()[0] or 0.0
+
     graph = kept(merged(first_lists(codes, count)))
-    for _ in range(DESCENTS):
+    before = nearness(graph)
+    while True:
         graph = kept(merged(graph.unionByName(descend(graph, codes))))
-    return graph
+        after = nearness(graph)
+        if after - before <= LEAST_GAIN * abs(after):
+            return graph
+        before = after
 
 
 def search(graph: DataFrame, codes: DataFrame, queries: DataFrame, count: int, wanted: int) -> DataFrame:
     """(id, ids): for each of ``queries`` (id, code) at least ``wanted`` near vectors, if the graph of ``count`` has as many."""
-    held = max(2 * wanted, 2 * LIST)
-    begun = merged(first_lists(codes, count, queries))
-    state = queries.join(begun, "id").withColumn("done", F.array().cast("array<bigint>"))
-    for _ in range(ROUNDS):
+    held = max(4 * wanted, HELD)
+    state = queries.join(merged(first_lists(codes, count, queries)), "id").withColumn("done", F.array().cast("array<bigint>"))
+    finished = []
+    while True:
         state = kept(state)
-        following = state.select("id", F.explode(F.slice(F.array_except("ids", "done"), 1, LOOKED_UP)).alias("node"))
-        known = state.select("id", F.array_union("ids", "done").alias("known"))
-        found = (following.join(graph.select(F.col("id").alias("node"), F.col("ids").alias("more")), "node")
-                 .select("id", F.explode("more").alias("other")).distinct()
-                 .join(known, "id").where(~F.array_contains("known", F.col("other")) & (F.col("other") != F.col("id"))).select("id", "other"))
-        codes_found = (found.join(codes.select(F.col("id").alias("other"), F.col("code").alias("other_code")), "other")
-                       .groupBy("id").agg(F.collect_list(F.struct("other", "other_code")).alias("found")))  # at most LOOKED_UP lists
-
-        def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, 64):
-                rows = []
-                for row in batch.to_pylist():
-                    ids, near = np.array(row["ids"]), np.array(row["near"], np.float32)
-                    own = np.frombuffer(row["code"], np.float16).astype(np.float32)
-                    if row["found"]:
-                        more = np.array([np.frombuffer(f["other_code"], np.float16) for f in row["found"]]).astype(np.float32)
-                        ids = np.concatenate((ids, [f["other"] for f in row["found"]]))
-                        near = np.concatenate((near, more @ own))
-                    order = np.argsort(-near, kind="stable")[:held]
-                    fresh = [i for i in row["ids"] if i not in set(row["done"])][:LOOKED_UP]
-                    rows.append({"id": row["id"], "code": row["code"], "ids": ids[order].tolist(), "near": near[order].tolist(),
-                                 "done": row["done"] + fresh})
-                yield pa.RecordBatch.from_pylist(rows, STATE)
-
-        state = state.join(codes_found, "id", "left").mapInArrow(
-            rank, "id bigint, code binary, ids array<bigint>, near array<float>, done array<bigint>")
-    return state.select("id", "ids")
+        goes_on = F.size(F.array_except("ids", "done")) > 0
+        finished.append(state.where(~goes_on).select("id", "ids"))
+        state = state.where(goes_on)
+        if not state.limit(1).count():
+            return reduce(DataFrame.unionByName, finished)
+        state = looked_up(state, graph, codes, held)
+
+
+def looked_up(state: DataFrame, graph: DataFrame, codes: DataFrame, held: int) -> DataFrame:
+    """The searches (id, code, ids, near, done) after a look at the lists of their nearest vectors not done yet."""
+    following = state.select("id", F.explode(F.slice(F.array_except("ids", "done"), 1, LOOKED_UP)).alias("node"))
+    known = state.select("id", F.array_union("ids", "done").alias("known"))
+    found = (following.join(graph.select(F.col("id").alias("node"), F.col("ids").alias("more")), "node")
+             .select("id", F.explode("more").alias("other")).distinct()
+             .join(known, "id").where(~F.array_contains("known", F.col("other")) & (F.col("other") != F.col("id"))).select("id", "other"))
+    codes_found = (found.join(codes.select(F.col("id").alias("other"), F.col("code").alias("other_code")), "other")
+                   .groupBy("id").agg(F.collect_list(F.struct("other", "other_code")).alias("found")))  # at most LOOKED_UP lists
+
+    def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 64):
+            rows = []
+            for row in batch.to_pylist():
+                ids, near = np.array(row["ids"]), np.array(row["near"], np.float32)
+                own = np.frombuffer(row["code"], np.float16).astype(np.float32)
+                done = set(row["done"])
+                fresh = [i for i in row["ids"] if i not in done][:LOOKED_UP]
+                if row["found"]:
+                    more = np.array([np.frombuffer(f["other_code"], np.float16) for f in row["found"]]).astype(np.float32)
+                    ids = np.concatenate((ids, [f["other"] for f in row["found"]]))
+                    near = np.concatenate((near, more @ own))
+                order = np.argsort(-near, kind="stable")[:held]
+                rows.append({"id": row["id"], "code": row["code"], "ids": ids[order].tolist(), "near": near[order].tolist(),
+                             "done": row["done"] + fresh})
+            yield pa.RecordBatch.from_pylist(rows, STATE)
+
+    return state.join(codes_found, "id", "left").mapInArrow(
+        rank, "id bigint, code binary, ids array<bigint>, near array<float>, done array<bigint>")
 
 
 STATE = pa.schema([("id", pa.int64()), ("code", pa.binary()), ("ids", pa.list_(pa.int64())), ("near", pa.list_(pa.float32())),
@@ -263,14 +288,22 @@ def largest_products(vectors: DataFrame, is_query: Column, wanted: int = 20) ->
     copies = rows.withColumn("copy", copy).where(F.col("copy") <= wanted + 1)
     nodes = kept(rows.groupBy("vector").agg(F.min("vec_id").alias("id")).select("id", "vector"))
     members = copies.join(nodes, "vector").select("id", "vec_id")
-    length = nodes.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 1.0
-    codes = kept(coded(nodes, length))
+    squared = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    longest = nodes.select("id", F.sqrt(squared).alias("length")).orderBy(F.desc("length")).limit(OUTLIERS + 1).collect()
+    cut = next((k for k in range(len(longest) - 1, 0, -1) if longest[k - 1].length > FAR_LONGER * longest[k].length), 0)
+    outliers = [r.id for r in longest[:cut]]
+    usual = nodes.where(~F.col("id").isin(outliers)) if outliers else nodes
+    length = longest[cut].length if longest else 1.0
+    codes = kept(coded(usual, length))
     asking = rows.where("asks").join(nodes, "vector").select(F.col("vec_id").alias("query_id"), "id")
     count = codes.count()
-    # The last component, of two bytes, is 0 in a query.
-    queries = codes.join(asking.select("id").distinct(), "id").select(
-        "id", F.concat(F.substring("code", F.lit(1), F.octet_length("code") - 2), F.lit(b"\0\0")).alias("code"))
+    # What a query's length is does not matter for its order of nearness.  Its last component is 0.
+    queries = coded(nodes.join(asking.select("id").distinct(), "id").withColumn("length", F.sqrt(squared)).select(
+        "id", F.transform("vector", lambda x: x / F.col("length")).alias("vector")), 1.0)
+    queries = kept(queries.select("id", F.concat(F.substring("code", F.lit(1), F.octet_length("code") - 2), F.lit(b"\0\0")).alias("code")))
     found = search(build_graph(codes, count), codes, queries, count, wanted)
+    if outliers:
+        found = found.unionByName(asking.select("id", F.lit(outliers).cast("array<bigint>").alias("ids")))
     # A vector without others still meets its own copies.
     near = found.select("id", F.explode(F.concat(F.array("id"), "ids")).alias("other")).unionByName(
         asking.select("id", F.col("id").alias("other"))).distinct()

@@ -37,6 +37,22 @@ def test_many_small_blocks_and_unequal_lengths(spark, monkeypatch):
     assert recall(got, exact(rows, set(range(0, 3000, 50)))) >= 0.9
 
 
+def test_blocks_that_cover_a_small_part_of_the_table(spark, monkeypatch):
+    # Each vector starts from those beside it in 14 orders, 4.9 % of all; the graph has to find the rest.
+    monkeypatch.setattr(neighbours, "BLOCK", 14)
+    rows = np.random.default_rng(2).standard_normal((4_000, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(rows / np.linalg.norm(rows, axis=1, keepdims=True))]
+    got = neighbours.largest_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 40 == 0).collect()
+    assert recall(got, exact(rows, set(range(0, 4_000, 40)))) >= 0.9
+
+
+def test_a_few_far_longer_vectors(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, (rng.standard_normal(16) * (1_000 if i < 3 else 1)).tolist()) for i in range(2_000)]
+    got = neighbours.largest_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 40 == 0).collect()
+    assert recall(got, exact(rows, set(range(0, 2_000, 40)))) >= 0.95
+
+
 def test_odd_vectors_and_copies(spark):
     rows = [(i, [1.0, 0.0]) for i in range(60)] + [(100, None), (101, [0.0, 0.0]), (102, [float("nan"), 1.0]), (103, [None, 1.0]),
                                                   (None, [1.0, 1.0]), (104, [0.0, 2.0]), (105, [3.0, 1.0]), (106, [float("inf"), 0.0]), (107, [])]
