@@ -1,3 +1,5 @@
+import time
+
 from growthlens.llm import leaks
 
 # Questions and documents made up for the test.
@@ -39,6 +41,28 @@ def test_values_of_other_lengths_and_added_words(spark):
     assert {r.doc_id for r in found.collect()} == {1, 2}
 
 
+def test_names_that_begin_sentences(spark):
+    # Made up for the test.
+    item = "Tom has 3 apples. Anna has 5 pears. Tom gives Anna 2 apples. Who has more fruit then?"
+    other = "Sue has 7 apples. Ben has 9 pears. Sue gives Ben 4 apples. Who has more fruit then?"
+    docs = [(1, FILLER + other), (2, FILLER + item.lower()), (3, FILLER)]
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+
+
+def test_repetitive_texts_take_little_time(spark):
+    # Made up for the test: every window of the item comes a thousand times.
+    text = "Tom has 3 apples and 5 pears today. " * 700
+    start = time.monotonic()
+    words = leaks.Words()
+    at, _, _ = leaks.windows(text, words, 5)
+    pairs = [{"at": int(a) % 8, "doc_at": int(a), "slots": [1], "doc_slots": [1]} for a in at]
+    assert leaks.largest_occurrence(pairs, 5_000) and time.monotonic() - start < 1
+    found = leaks.find_leaks(spark.createDataFrame([(1, text), (2, FILLER * 300)], "doc_id long, text string"),
+                             spark.createDataFrame([(1, text)], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [1]
+
+
 def test_documents_without_an_id(spark):
     docs = spark.createDataFrame([(None, ITEMS[0][1]), (None, FILLER), (None, None), (7, FILLER), (7, ITEMS[0][1])], "doc_id long, text string")
     clean = leaks.without_leaks(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
