@@ -1,13 +1,14 @@
 """Repeated lines across a corpus, equal or one word apart, with Spark functions only.
 
 Every line but its earliest occurrence goes, by document id and line number.  So does a line
-of ``LEAST_WORDS`` words or more if an earlier one is at most one edit away: one word
-replaced, inserted or deleted.  Words are what single spaces separate.  All comparisons are
-made on the input, not on what is left.
+that is one edit away from an earlier one: a unit replaced, inserted or deleted.  The units are
+words if one of the two has ``LEAST_UNITS`` words or more, and characters if both have fewer words
+but one has as many characters.  Words are what single spaces separate.  All comparisons are made
+on the input, not on what is left.
 
-Near lines are found in their deletion neighbourhoods.  Leaving out a word, or marking a gap
+Near lines are found in their deletion neighbourhoods.  Leaving out a unit, or marking a gap
 between two, gives a variant of the line; lines at most one edit apart share one.  The
-variants are hashed, lines join the earliest with an equal variant, and the words around the
+variants are hashed, lines join the earliest with an equal variant, and the units around the
 gap are then compared.  One edit leaves the first or the last half of a line as it was, so
 only lines that share a half with another are expanded.
 
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from growthlens.llm.frames import carried
 from growthlens.session import kept, table_path
 
-LEAST_WORDS = 10
+LEAST_UNITS = 10
+WORDS, CHARACTERS = 0, 1
 #: Bits of the filter for halves that lines share; its size, and so that of its broadcast, is fixed.
 FILTER_BITS = 1 << 26
 PART_BITS = 32_768
@@ -40,11 +42,28 @@ def word_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def half_keys(line: Column, words: Column) -> Column:
-    """Hashes of the line's first and last half, for its own number of words and for one less, each with its side."""
+def in_units(lines: DataFrame) -> DataFrame:
+    """The lines with their ``kind`` of units, those as ``line`` with single spaces between, and their number as ``words``.
+
+    A line with one word too few to be compared by words has a row for each kind, as it may be near a longer one.
+    """
+    words, characters = word_count(F.col("line")), F.length("line")
+    # A line has no line breaks, so they can stand for its own spaces.
+    spaced = F.regexp_replace(F.translate("line", " ", "\n"), "(?s)(.)(?=.)", "$1 ")
+
+    def units(kind: int, line: Column, count: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), line.alias("line"), count.alias("words"))
+
+    kinds = F.array(F.when(words >= LEAST_UNITS - 1, units(WORDS, F.col("line"), words)),
+                    F.when((words < LEAST_UNITS) & (characters >= LEAST_UNITS - 1), units(CHARACTERS, spaced, characters)))
+    return lines.select("doc_id", "line_no", "h1", "h2", F.explode(F.array_compact(kinds)).alias("u")).select("doc_id", "line_no", "h1", "h2", "u.*")
+
+
+def half_keys(kind: Column, line: Column, words: Column) -> Column:
+    """Hashes of the line's first and last half, for its own number of units and for one less, each with its side."""
     def half(side: int, count: Column) -> Column:
         part = F.call_function("substring_index", line, F.lit(" "), count if side == 0 else -count)
-        return F.struct(F.lit(side).alias("side"), F.xxhash64(F.lit(side), count, part).alias("half"))
+        return F.struct(F.lit(side).alias("side"), F.xxhash64(F.lit(side) + 2 * kind, count, part).alias("half"))
 
     first = F.floor(words / 2).cast("int")
     other = F.when(words % 2 == 0, half(0, first - 1)).otherwise(half(1, first))
@@ -53,9 +72,8 @@ def half_keys(line: Column, words: Column) -> Column:
 
 def with_shared_half(lines: DataFrame) -> DataFrame:
     """The lines that have a half in common with a different line (and few others), once for each such half."""
-    keys = (lines.withColumn("words", word_count(F.col("line"))).where(F.col("words") >= LEAST_WORDS)
-            .withColumn("key", F.explode(half_keys(F.col("line"), F.col("words"))))
-            .select("doc_id", "line_no", "line", "h1", "h2", "words", "key.*"))
+    keys = (in_units(lines).withColumn("key", F.explode(half_keys(F.col("kind"), F.col("line"), F.col("words"))))
+            .select("doc_id", "line_no", "line", "h1", "h2", "kind", "words", "key.*"))
     bit = F.col("half").bitwiseAND(F.lit(FILTER_BITS - 1))
     shared = keys.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low != high")
     parts = (shared.select((bit / PART_BITS).cast("int").alias("part"), (bit % PART_BITS).alias("bit"))
@@ -68,8 +86,8 @@ def with_shared_half(lines: DataFrame) -> DataFrame:
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """(doc_id, line_no) of the first occurrence of every line that has an earlier one at most one edit away."""
-    at = F.struct("doc_id", "line_no")
-    found = kept(with_shared_half(lines).groupBy("h1", "h2").agg(
+    at = F.struct("doc_id", "line_no", "kind")
+    found = kept(with_shared_half(lines).groupBy("h1", "h2", "kind").agg(
         F.min(at).alias("at"), F.first("line").alias("line"), F.first("words").alias("words"),
         F.min("side").alias("low"), F.max("side").alias("high")).select("at", "line", "words", "low", "high"))
     words = found.repartition("at").select("at", "words", "low", "high", F.posexplode(F.split("line", " ")).alias("i", "word")).withColumns({
@@ -80,15 +98,17 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     sums = words.withColumns({"head": F.coalesce(F.bit_xor("from_start").over(before), F.lit(0)),
                               "tail": F.coalesce(F.bit_xor("from_end").over(behind), F.lit(0))})
     rest = F.col("words") - F.col("i")
-    # An edit lies behind a first half that is shared, or before a last one.
+    # An edit lies behind a first half that is shared, or before a last one.  (``words`` counts units of either kind.)
     middle = F.floor((F.col("words") - 1) / 2)
     sums = sums.where(((F.col("low") == 0) & (F.col("i") >= middle)) | ((F.col("high") == 1) & (F.col("i") <= middle + 1)))
 
     def variant(head: Column, tail: Column, first: Column, last: Column) -> Column:
-        return F.struct(F.xxhash64(head, tail, first, last).alias("variant"), first.alias("first"), last.alias("last"))
+        return F.struct(F.xxhash64("at.kind", head, tail, first, last).alias("variant"), first.alias("first"), last.alias("last"))
 
     head, tail, i = F.col("head"), F.col("tail"), F.col("i")
-    gaps = F.array(variant(head, tail, i, rest - 1), variant(head, tail.bitwiseXOR(F.col("from_end")), i, rest))
+    inserted = F.array(variant(head, tail.bitwiseXOR(F.col("from_end")), i, rest))
+    # A line one unit too short is only compared with longer ones, so it leaves out none.
+    gaps = F.when(F.col("words") < LEAST_UNITS, inserted).otherwise(F.concat(F.array(variant(head, tail, i, rest - 1)), inserted))
     end = F.array(variant(head.bitwiseXOR(F.col("from_start")), F.lit(0).cast("long"), i + 1, F.lit(0)))
     keys = sums.select("at", F.explode(F.when(rest == 1, F.concat(gaps, end)).otherwise(gaps)).alias("v")).select("at", "v.*")
     earliest = keys.groupBy("variant").agg(F.min("at").alias("earlier"), F.max("at").alias("latest")).where("earlier != latest")
@@ -100,7 +120,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
         return (F.call_function("substring_index", F.col("line"), F.lit(" "), count)
                 == F.call_function("substring_index", F.col("other"), F.lit(" "), count))
 
-    return both.where(same(F.col("first")) & same(-F.col("last"))).select("at.*").distinct()
+    return both.where(same(F.col("first")) & same(-F.col("last"))).select("at.doc_id", "at.line_no").distinct()
 
 
 def repeats(docs: DataFrame) -> DataFrame:
