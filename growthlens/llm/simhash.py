@@ -135,21 +135,27 @@ def linked(distinct: DataFrame, max_bits: int) -> DataFrame:
             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """(doc_id, text_hash, bits, component_id) for every row; the component is named by its smallest document id."""
+def grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, text_hash, bits, component) for every row; the component is named by one of its fingerprints."""
     prints = kept(fingerprints(docs, shingle_words))
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    distinct = prints.select("bits").distinct()
     roots = connected_components(linked(distinct, max_bits)).withColumnRenamed("node", "bits")
-    named = distinct.join(roots, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    by_print = named.join(smallest, "component").select("bits", "component_id")
-    return prints.join(by_print, "bits").select("doc_id", "text_hash", "bits", "component_id")
+    by_print = distinct.join(roots, "bits", "left").select("bits", F.coalesce("component", "bits").alias("component"))
+    return prints.join(by_print, "bits").select("doc_id", "text_hash", "bits", "component")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """(doc_id, text_hash, bits, component_id) for every row; the component is named by its smallest document id."""
+    rows = kept(grouped(docs, shingle_words, max_bits))
+    smallest = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(smallest, "component").select("doc_id", "text_hash", "bits", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates: the one with the smallest document id."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    stay = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select(
+    """``docs`` with one row of each group of near duplicates: the one with the smallest document id, or one without
+    an id if no row of the group has one."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("kept")
+    stay = grouped(docs, shingle_words, max_bits).groupBy("component").agg(first).select(
         F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
                        F.xxhash64(text_of("text")).alias("hash"))

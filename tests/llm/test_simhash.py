@@ -74,3 +74,9 @@ def test_components_of_a_long_chain(spark):
         spark.createDataFrame([(1000, 999), (1000, 1000)], "a long, b long"))
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {i: 0 for i in range(301)} | {1000: 999, 999: 999}
+
+
+def test_different_texts_without_ids_both_stay(spark):
+    docs = [(None, "one text that is about something"), (None, "quite another one, with other words"), (None, "one text that is about something"), (None, None), (3, "")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([docs[0], docs[1], docs[4]], key=str)
