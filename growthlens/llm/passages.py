@@ -1,7 +1,8 @@
 """Passages that repeat from document to document, found in windows of words packed by minimiser.
 
 A window is ``size`` consecutive words of one document.  Its minimiser is the smallest hash of
-the runs of ``SEED_WORDS`` words in it.  Neighbouring windows mostly share theirs, and such a
+the runs of ``SEED_WORDS`` words in it; runs that very many documents have come after all others, so a
+common phrase does not bring windows together that differ around it.  Neighbouring windows mostly share theirs, and such a
 group travels as one packed string to the minimiser's bucket.  Equal windows have the same
 minimiser, so they meet there, and sorting the bucket's windows by digest (128 bits) and
 document finds the smallest document id of each.  Minimisers that only one document has are
@@ -23,12 +24,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.llm.frames import carried, restored, slices, text_of
-from growthlens.session import table_path
+from growthlens.llm.frames import carried, key_filter, restored, slices, text_of
+from growthlens.session import kept, table_path
 
 WINDOW_WORDS = 50
 SEED_WORDS = 6
 FILTER_BITS = 1 << 26
+#: A run of words is common if more than one in so many documents has it.  Runs are counted by hash, in a table of fixed size.
+COMMON_AMONG = 1_000
+COUNTED_BITS = 22
 #: Entries that a task remembers at a time: hashes of words, and packed strings already sent.
 REMEMBERED = 400_000
 #: Windows that a task sorts together; a larger bucket is sorted alone.
@@ -44,17 +48,26 @@ class WordHashes(dict):
         return value
 
 
-def minimisers(words: list[bytes], hashes: WordHashes, size: int) -> np.ndarray:
-    """The minimiser of every window of ``size`` words."""
+def run_hashes(words: list[bytes], hashes: WordHashes, seed: int) -> np.ndarray:
+    """A hash of the ``seed`` words from each place on."""
+    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    count = max(0, len(words) - seed + 1)
+    found = np.zeros(count, np.uint64)
+    for k in range(seed):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + count]
+        found ^= found >> np.uint64(31)
+    return found
+
+
+def minimisers(words: list[bytes], hashes: WordHashes, size: int, common: np.ndarray) -> np.ndarray:
+    """The minimiser of every window of ``size`` words; ``common`` is a filter for runs of words."""
     if len(words) < size:
         return np.zeros(0, np.int64)
     seed = min(SEED_WORDS, size)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    count = len(words) - seed + 1
-    low = np.zeros(count, np.uint64)
-    for k in range(seed):
-        low = low * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + count]
-        low ^= low >> np.uint64(31)
+    low = run_hashes(words, hashes, seed)
+    place = low & np.uint64(len(common) * 8 - 1)
+    last = common[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+    low = low >> np.uint64(1) | last.astype(np.uint64) << np.uint64(63)
     reach, width = 1, size - seed + 1
     while reach < width:  # smallest of `reach` values from each place on, for a growing reach
         step = min(reach, width - reach)
@@ -63,10 +76,28 @@ def minimisers(words: list[bytes], hashes: WordHashes, size: int) -> np.ndarray:
     return low.view(np.int64)
 
 
-def packs(text: str, hashes: WordHashes, size: int) -> Iterator[tuple[int, int, bytes]]:
+def common_runs(rows: DataFrame, size: int) -> np.ndarray:
+    """A filter for the runs of words that more than one in ``COMMON_AMONG`` documents has, and few others."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, found, docs = WordHashes(), np.zeros(1 << COUNTED_BITS, np.int32), 0
+        for batch in slices(batches):
+            for text in batch.column("text"):
+                runs = run_hashes(text.as_py().encode("utf-8", "replace").split(), hashes, min(SEED_WORDS, size))
+                found[np.unique(runs & np.uint64(len(found) - 1))] += 1
+                docs += 1
+        # What is rare in a task hardly matters in all.
+        often = np.flatnonzero(found > max(4, docs // (2 * COMMON_AMONG)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(often, -1)), pa.array(np.append(found[often], docs).astype(np.int64))], ["key", "docs"])
+
+    counts = kept(rows.select("text").mapInArrow(count, "key bigint, docs bigint").groupBy("key").agg(F.sum("docs").alias("docs")))
+    docs = counts.where("key < 0").agg(F.sum("docs")).first()[0] or 0
+    return key_filter(counts.where((F.col("key") >= 0) & (F.col("docs") > docs / COMMON_AMONG)), 1 << COUNTED_BITS)
+
+
+def packs(text: str, hashes: WordHashes, size: int, common: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
     """(minimiser, first window, words of the group) of each group of neighbouring windows that share a minimiser."""
     words = text.encode("utf-8", "replace").split()
-    low = minimisers(words, hashes, size)
+    low = minimisers(words, hashes, size, common)
     if len(low):
         starts = np.flatnonzero(np.diff(low, prepend=~low[:1]))
         ends = np.append(starts[1:], len(low)) + size - 1
@@ -105,37 +136,33 @@ def pack_key(pack: bytes) -> tuple[int, int]:
 
 def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
     """(id, text_hash, from, to) of words in windows that a smaller id has too; ``rows`` are (id, text_hash, text)."""
+    often = common_runs(rows, size).tobytes()
+
     def seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, common = WordHashes(), np.frombuffer(often, np.uint8)
         for batch in slices(batches):
-            found = [np.unique(minimisers(t.as_py().encode("utf-8", "replace").split(), hashes, size))
+            found = [np.unique(minimisers(t.as_py().encode("utf-8", "replace").split(), hashes, size, common))
                      for t in batch.column("text")]
             owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), batch.column("id").take(pa.array(owner))],
                                              ["seed", "id"])
 
-    low = F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1))
     some = F.coalesce("id", F.lit(int(NO_ID)))
     shared = (rows.select("id", "text").mapInArrow(seeds, "seed bigint, id bigint").groupBy("seed")
               .agg(F.min(some).alias("least"), F.max(some).alias("most")).where("least != most"))
-    parts = (shared.select((low / 32_768).cast("int").alias("part"), (low % 32_768).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")).collect())
-    known = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part in parts:
-        known[part.part * 4096:(part.part + 1) * 4096] = np.frombuffer(part.bitmap, np.uint8)
-    packed = known.tobytes()
+    packed = key_filter(shared.select(F.col("seed").alias("key")), FILTER_BITS).tobytes()
 
     def is_shared(seed: int) -> int:
         place = seed & (FILTER_BITS - 1)
         return packed[place >> 3] >> (place & 7) & 1
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, sent = WordHashes(), {}
+        hashes, sent, common = WordHashes(), {}, np.frombuffer(often, np.uint8)
         for batch in slices(batches):
             out = []
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 i = NO_ID if i is None else i
-                for seed, _, pack in packs(text.as_py(), hashes, size):
+                for seed, _, pack in packs(text.as_py(), hashes, size, common):
                     if is_shared(seed) and i < sent.get(key := pack_key(pack), NO_ID + 1):
                         if len(sent) >= REMEMBERED:
                             sent.clear()
@@ -167,10 +194,10 @@ def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
                                           ["k1", "k2", "from", "to", "first"])
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, common = WordHashes(), np.frombuffer(often, np.uint8)
         for batch in slices(batches):
             out = [(*pack_key(pack), n, start) for n, text in enumerate(batch.column("text"))
-                   for seed, start, pack in packs(text.as_py(), hashes, size) if is_shared(seed)]
+                   for seed, start, pack in packs(text.as_py(), hashes, size, common) if is_shared(seed)]
             if out:
                 k1, k2, owner, start = np.array(out, np.int64).T
                 yield pa.RecordBatch.from_arrays(

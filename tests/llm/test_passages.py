@@ -37,6 +37,23 @@ def test_against_all_windows(spark, size):
     assert out.columns == ["doc_id", "id", "text", "n_words", "n_removed"]
 
 
+def test_windows_around_a_common_phrase_are_spread(spark):
+    rng = random.Random(4)
+    phrase = [f"p{i}" for i in range(20)]  # made up for the test
+    texts = [" ".join([f"w{rng.random()}" for _ in range(40)] + phrase + [f"w{rng.random()}" for _ in range(40)]) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    common = passages.common_runs(rows, 30)
+    hashes = passages.WordHashes()
+    owners = {}
+    for i, text in enumerate(texts):
+        for seed in set(passages.minimisers(text.encode().split(), hashes, 30, common).tolist()):
+            owners.setdefault(seed, set()).add(i)
+    assert max(map(len, owners.values())) == 1  # each window has some words of its own
+    nothing = common * 0
+    assert any(len(set(passages.minimisers(t.encode().split(), hashes, 30, nothing).tolist()) & set(
+        passages.minimisers(texts[0].encode().split(), hashes, 30, nothing).tolist())) for t in texts[1:])
+
+
 def test_documents(spark, mid_dir):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{mid_dir}/documents.parquet").collect()]
     want = [(i, n, gone, hashlib.sha256(left.encode()).hexdigest()) for i, n, gone, left in expected(docs, 50)]
