@@ -4,8 +4,8 @@ All occurrences are counted in the suffixes of the texts, cut off after three wo
 builds suffix trees larger than memory.  First the tree is divided: a prefix that more suffixes
 have than the memory budget allows is lengthened by a word, until all fit.  Prefixes are then put
 in groups of about the budget.  Each group builds its own subtrees, from its suffixes in sorted
-order, and a phrase's count is the sum of the leaves below it.  What is too rare to be in a phrase is
-not followed: such words, and such pairs of words, end a suffix.
+order, and a phrase's count is the sum of the leaves below it.  A word too rare to be in a phrase
+ends a suffix.
 
 Upper-case A-Z counts as lower case.  Phrases do not cross ``.,;:!?`` or line ends; words are what
 spaces and tabs separate.  A null text has no words, a null language is ``und``, and rows that
@@ -16,11 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,20 +28,21 @@ from growthlens.session import kept, table_path
 
 LONGEST = 3
 #: Suffixes in a group of subtrees.
-BUDGET = 4_000_000
+BUDGET = 8_000_000
 #: Words that a task counts together before it passes the counts on.
 COUNTED_TOGETHER = (1 << 21) - 8
-#: Most bits of a filter for what is frequent enough to be in a phrase; the count of such words or pairs sets its size.
+#: Most bits of the filter for words frequent enough to be in a phrase; the count of such words sets its size.
 FILTER_BITS = 1 << 29
-#: Bits of a word's place there, and what marks words that only end sequences.
+#: Bits of a word's place among those counted together, and what marks words that only end sequences.
 CODE_BITS = 21
 AHEAD = 1 << 40
 BREAK = b"\xff"  # never part of UTF-8
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 _PLAIN = bytes.maketrans(_UPPER + b"\t" + _BREAKS, _LOWER + b" " + BREAK * len(_BREAKS))
-WORDS = [f"w{k + 1}" for k in range(LONGEST)]
-COUNTS = "lang string, w1 string, w2 string, w3 string, n bigint"
+#: Words are known by hashes of language and word; 0 stands for none.
+KEYS = [f"k{k + 1}" for k in range(LONGEST)]
+COUNTS = "k1 bigint, k2 bigint, k3 bigint, n bigint"
 
 
 class Codes(dict):
@@ -65,40 +64,25 @@ def word_keys(lang: str, words: Iterable[bytes]) -> np.ndarray:
     return np.array([digest(word, seed) >> 1 for word in words], np.int64)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64)
-    return ((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(1)).astype(np.int64)
-
-
-def filter_of(keys: DataFrame) -> np.ndarray:
-    """A filter that lets the distinct ``keys`` through and few others, of at most ``FILTER_BITS``."""
-    keys = kept(keys)
-    return key_filter(keys, min(FILTER_BITS, 1 << (16 * keys.count() + 32_768).bit_length()))
-
-
 @dataclass
 class Counted:
-    """Sequences of words of one language, each as the places of its words in ``words`` in one number, with counts.
+    """Sequences of words of one language, as a column of keys for each place, with counts.
 
-    A sequence that a break cuts short has zeros at its end.
+    A sequence that a break cuts short has zeros at its end.  ``words`` are those of the first column, for single words.
     """
     lang: str
     words: list[bytes]
-    keys: np.ndarray
-    sequences: np.ndarray
+    columns: list[np.ndarray]
     n: np.ndarray
 
-    def places(self, length: int) -> list[np.ndarray]:
-        return [self.sequences >> CODE_BITS * (length - 1 - k) & (1 << CODE_BITS) - 1 for k in range(length)]
-
 
-def counted(lang: str, codes: Codes, parts: list[np.ndarray], length: int, words: np.ndarray | None, pairs: np.ndarray | None) -> Counted:
-    """The sequences of ``length`` words in texts given as codes; what the filters do not have is a break."""
+def counted(lang: str, codes: Codes, parts: list[np.ndarray], length: int, frequent: np.ndarray | None) -> Counted:
+    """The sequences of ``length`` words in texts given as codes; words that the filter does not have are breaks."""
     names = list(codes)
-    keys = np.zeros(len(names), np.int64) if words is None else word_keys(lang, names)
+    keys = word_keys(lang, names)
     stay = np.arange(len(names)) > 0
-    if words is not None:
-        stay &= is_set(words, keys)
+    if frequent is not None:
+        stay &= is_set(frequent, keys)
     number = np.cumsum(stay) * stay
     keys = np.append(0, keys[stay])
     text = np.concatenate(parts)
@@ -109,14 +93,14 @@ def counted(lang: str, codes: Codes, parts: list[np.ndarray], length: int, words
     for k in range(1, length):
         following = padded[k:k + len(first)]
         goes_on = goes_on & (following > 0)
-        if pairs is not None:
-            goes_on[goes_on] = is_set(pairs, pair_keys(keys[padded[k - 1:k - 1 + len(first)][goes_on]], keys[following[goes_on]]))
         out = out << CODE_BITS | following * goes_on
-    sequences, n = np.unique(out[(first > 0) & ~ahead], return_counts=True)
-    return Counted(lang, [b"", *compress(names, stay.tolist())], keys, sequences, n)
+    found, n = np.unique(out[(first > 0) & ~ahead], return_counts=True)
+    places = [found >> CODE_BITS * (length - 1 - k) & (1 << CODE_BITS) - 1 for k in range(length)]
+    words = [name for name, stays in zip(names, stay.tolist()) if stays] if length == 1 else []
+    return Counted(lang, words, [keys[p] for p in places], n)
 
 
-def all_counted(batches: Iterable[pa.RecordBatch], length: int, words: np.ndarray | None = None, pairs: np.ndarray | None = None) -> Iterator[Counted]:
+def all_counted(batches: Iterable[pa.RecordBatch], length: int, frequent: np.ndarray | None = None) -> Iterator[Counted]:
     """Counts of the sequences of ``length`` words in batches of (lang, text), of some texts at a time."""
     held, size = {}, 0
     for batch in batches:
@@ -126,7 +110,7 @@ def all_counted(batches: Iterable[pa.RecordBatch], length: int, words: np.ndarra
                 part = split[at:at + COUNTED_TOGETHER + length - 1]
                 if size + len(part) > COUNTED_TOGETHER:
                     for name, (codes, parts) in held.items():
-                        yield counted(name, codes, parts, length, words, pairs)
+                        yield counted(name, codes, parts, length, frequent)
                     held, size = {}, 0
                 size += len(part)
                 codes, parts = held.setdefault(lang.as_py(), (Codes({BREAK: 0}), []))
@@ -134,57 +118,42 @@ def all_counted(batches: Iterable[pa.RecordBatch], length: int, words: np.ndarra
                 numbers[COUNTED_TOGETHER:] += AHEAD  # the next part begins with these
                 parts += [numbers, np.zeros(1, np.int64)]
     for name, (codes, parts) in held.items():
-        yield counted(name, codes, parts, length, words, pairs)
+        yield counted(name, codes, parts, length, frequent)
 
 
-def sequences(docs: DataFrame, length: int, words: np.ndarray | None = None, pairs: np.ndarray | None = None,
-              within: set[tuple[str, ...]] | None = None) -> DataFrame:
-    """Counts of the sequences of ``length`` words in (lang, text), partial ones: a sequence may have several rows.
-
-    A sequence that a break cuts short has empty words at its end.  ``words`` and ``pairs`` are filters
-    for those frequent enough.  With ``within``, only sequences count whose language and all words but
-    the last are one of its tuples.
-    """
+def single_words(docs: DataFrame) -> DataFrame:
+    """(lang, word, key, n) of every word of (lang, text)."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in all_counted(batches, length, words, pairs):
-            names = pa.array(found.words, pa.binary()).cast(pa.string())
-            places, n = found.places(length), found.n
-            if within is not None:
-                number = {w: k for k, w in enumerate(found.words)}
-                wanted = [[number.get(w.encode(), 0) for w in known] for lang, *known in within if lang == found.lang]
-                chosen = np.isin(found.sequences >> CODE_BITS, [sum(c << CODE_BITS * (length - 2 - k) for k, c in enumerate(known))
-                                                                for known in wanted if min(known) > 0])
-                places, n = [p[chosen] for p in places], n[chosen]
-            for at in range(0, len(n), 65_536):
-                columns = [names.take(pa.array(p[at:at + 65_536])) for p in places]
-                size = len(columns[0])
-                columns += [pa.array([""] * size)] * (LONGEST - length)
-                yield pa.RecordBatch.from_arrays([pa.array([found.lang] * size), *columns, pa.array(n[at:at + 65_536])], ["lang", *WORDS, "n"])
-
-    return docs.mapInArrow(count, COUNTS)
+        for found in all_counted(batches, 1):
+            words = pa.array(found.words, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([found.lang] * len(words), pa.string()), words, pa.array(found.columns[0]), pa.array(found.n)],
+                                             ["lang", "word", "key", "n"])
 
+    return (docs.mapInArrow(count, "lang string, word string, key bigint, n bigint")
+            .groupBy("lang", "word", "key").agg(F.sum("n").alias("n")))
 
-def frequent_words(singles: DataFrame) -> np.ndarray:
-    """A filter for the words (lang, w1)."""
-    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("w1").cast(pa.binary())
-            for lang in batch.column("lang").unique():
-                yield pa.RecordBatch.from_arrays([pa.array(word_keys(lang.as_py(), words.filter(pc.equal(batch.column("lang"), lang)).to_pylist()))], ["key"])
 
-    return filter_of(singles.select("lang", "w1").mapInArrow(name, "key bigint"))
+def sequences(docs: DataFrame, length: int, frequent: np.ndarray, within: set[tuple[int, ...]] | None = None) -> DataFrame:
+    """Counts of the sequences of ``length`` words in (lang, text), partial ones: a sequence may have several rows.
 
+    Words that the filter ``frequent`` lacks are breaks.  With ``within``, only sequences count whose
+    words but the last are one of its tuples.
+    """
+    packed = frequent.tobytes()
 
-def frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> np.ndarray:
-    """A filter for the pairs of words that follow each other ``least`` times or more; only their hashes are counted."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in all_counted(batches, 2, words):
-            first, second = found.places(2)
-            whole = second > 0
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(found.keys[first[whole]], found.keys[second[whole]])), pa.array(found.n[whole])], ["key", "n"])
+        for found in all_counted(batches, length, np.frombuffer(packed, np.uint8)):
+            columns, n = found.columns, found.n
+            if within is not None:
+                known = np.zeros(len(n), bool)
+                for prefix in within:
+                    known |= np.logical_and.reduce([c == key for c, key in zip(columns, prefix)])
+                columns, n = [c[known] for c in columns], n[known]
+            none = [np.zeros(len(n), np.int64)] * (LONGEST - length)
+            for at in range(0, len(n), 65_536):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 65_536]) for c in (*columns, *none, n)], [*KEYS, "n"])
 
-    return filter_of(docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-                     .where(F.col("n") >= least).select("key"))
+    return docs.mapInArrow(count, COUNTS)
 
 
 def subtree_totals(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -192,63 +161,59 @@ def subtree_totals(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa
 
     Nodes above a tree's ``root`` depth are left out.  Only the path to the last leaf is held.
     """
-    rest, open_totals = None, [0] * LONGEST
+    held, open_totals = np.zeros((0, LONGEST + 2), np.int64), [0] * LONGEST
     for batch in with_end(batches):
-        parts = [b for b in (rest, batch) if b is not None]
-        if not parts:
+        if batch is not None:
+            held = np.concatenate((held, np.stack([batch.column(c).to_numpy() for c in (*KEYS, "n", "root")], axis=1)))
+        if not len(held):
             continue
-        table = pa.Table.from_batches(parts).combine_chunks()
-        n, root = table["n"].to_numpy(), table["root"].to_numpy()
-        new = np.zeros(len(n), bool)
-        for depth, columns in enumerate((("lang", "w1"), ("w2",), ("w3",))):
-            for c in columns:
-                new[1:] |= pc.not_equal(table[c].slice(1), table[c].slice(0, len(n) - 1)).to_numpy()
+        new = np.zeros(len(held), bool)
+        for depth in range(LONGEST):
+            new[1:] |= held[1:, depth] != held[:-1, depth]
             new[0] = True
             starts = np.flatnonzero(new)
-            totals = np.add.reduceat(n, starts)
+            totals = np.add.reduceat(held[:, LONGEST], starts)
             totals[0] += open_totals[depth]
             if batch is not None:  # the last node may go on in the next batch
                 open_totals[depth] = int(totals[-1])
                 starts, totals = starts[:-1], totals[:-1]
-            found = (totals >= least) & (root[starts] <= depth + 1) & pc.not_equal(table[WORDS[depth]], "").to_numpy()[starts]
+            nodes = held[starts]
+            found = (totals >= least) & (nodes[:, -1] <= depth + 1) & (nodes[:, depth] != 0)
             if found.any():
-                nodes = table.take(pa.array(starts[found]))
-                words = [nodes[w] if k <= depth else pa.array([""] * len(nodes)) for k, w in enumerate(WORDS)]
-                yield from pa.table([nodes["lang"], *words, pa.array(totals[found])], ["lang", *WORDS, "n"]).combine_chunks().to_batches()
-        last = table.slice(len(n) - 1).set_column(table.column_names.index("n"), "n", pa.array([0], pa.int64()))
-        rest = last.combine_chunks().to_batches()[0] if batch is not None else None
-
-
-def phrase_counts(docs: DataFrame, least: int, budget: int = BUDGET) -> tuple[DataFrame, DataFrame]:
-    """(lang, w1, w2, w3, n) of all phrases with ``least`` occurrences or more, and (lang, n) of all words."""
-    spark = docs.sparkSession
-    singles = kept(sequences(docs, 1).groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n")))
-    words = singles.groupBy("lang").agg(F.sum("n").alias("n"))
-    total = singles.agg(F.sum("n")).first()[0] or 0
+                keys = [nodes[found, k] if k <= depth else np.zeros(found.sum(), np.int64) for k in range(LONGEST)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*keys, totals[found])], [*KEYS, "n"])
+        held = held[-1:].copy()
+        held[:, LONGEST] = 0
+
+
+def phrase_counts(docs: DataFrame, words: DataFrame, least: int, budget: int = BUDGET) -> DataFrame:
+    """(k1, k2, k3, n) of all phrases with ``least`` occurrences or more; ``words`` are the ``single_words``."""
+    usual = kept(words.where(F.col("n") >= least).select("key"))
+    frequent = key_filter(usual, min(FILTER_BITS, 1 << (16 * usual.count() + 32_768).bit_length()))
+    total = words.agg(F.sum("n")).first()[0] or 0
     # Prefixes that are lengthened; at each length there are at most total / budget.
-    frequent = frequent_words(singles.where(F.col("n") >= least))
-    pairs = frequent_pairs(docs, frequent, least)
-    crowded, level = [], singles.where(F.col("n") > budget).collect()
+    level = {(r.key,): r.n for r in words.where(F.col("n") > budget).collect()}
+    crowded: dict[tuple[int, ...], int] = {}
     while level:
-        crowded += level
-        length = 1 + sum(w != "" for w in level[0][1:-1])
+        crowded |= level
+        length = 1 + len(next(iter(level)))
         if length == LONGEST:
             break
-        within = {tuple(r[:length]) for r in level}
-        level = [r for r in sequences(docs, length, frequent, None, within).groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") > budget).collect() if r[length] != ""]
-    longer = spark.createDataFrame(crowded, COUNTS)
+        found = sequences(docs, length, frequent, set(level)).groupBy(*KEYS).agg(F.sum("n").alias("n")).where(F.col("n") > budget)
+        level = {tuple(r)[:length]: r.n for r in found.collect() if r[length - 1]}
 
     def is_crowded(length: int) -> Column:
-        known = [F.lit("\n".join(r[:length + 1])) for r in crowded if r[length] != "" and (length == LONGEST or r[length + 1] == "")]
-        return F.concat_ws("\n", "lang", *WORDS[:length]).isin(known) if known else F.lit(False)
-
-    root = F.when(is_crowded(2), 3).when(is_crowded(1), 2).otherwise(1)
-    prefix = F.array(*[F.when(F.col("root") > k, F.col(w)) for k, w in enumerate(WORDS)])
-    leaves = sequences(docs, LONGEST, frequent, pairs).withColumn("root", root)
-    nodes = (leaves.repartition(1 + total // budget, "lang", prefix).sortWithinPartitions("w1", "lang", "w2", "w3")
+        return F.xxhash64(*KEYS[:length]).isin(hashes[length]) if hashes[length] else F.lit(False)
+
+    longer = docs.sparkSession.createDataFrame([(*p, *[0] * (LONGEST - len(p)), n) for p, n in crowded.items()], COUNTS)
+    hashes = {k: [] for k in range(1, LONGEST)}
+    for r in longer.select(F.size(F.filter(F.array(*KEYS), lambda k: k != 0)), F.xxhash64("k1"), F.xxhash64("k1", "k2")).collect():
+        hashes[r[0]].append(r[r[0]])
+    root = F.when(is_crowded(2), 3).when(is_crowded(1), 2).otherwise(1).cast("bigint")
+    prefix = [F.when(F.col("root") > k, F.col(c)) for k, c in enumerate(KEYS)]
+    nodes = (sequences(docs, LONGEST, frequent).withColumn("root", root).repartition(1 + total // budget, *prefix).sortWithinPartitions(*KEYS)
              .mapInArrow(lambda batches: subtree_totals(batches, least), COUNTS))
-    return nodes.unionByName(longer.where(F.col("n") >= least)), words
+    return nodes.unionByName(longer.where(F.col("n") >= least))
 
 
 def collocations(docs: DataFrame, least: int = 10, best: int = 2_000, share: int = 50, budget: int = BUDGET) -> DataFrame:
@@ -260,29 +225,30 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2_000, share: int
     order of the bytes.
     """
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_of("text").alias("text"))
-    nodes, words = phrase_counts(rows, least, budget)
-    size = sum((F.col(w) != "").cast("int") for w in WORDS)
-    known = kept(nodes.select("lang", F.array_join(F.filter(F.array(*WORDS), lambda w: w != ""), " ").alias("phrase"), size.alias("size"),
-                              F.col("n").alias("a")))
-
-    def part(first: int, count: Column | int) -> Column:
-        return F.array_join(F.slice(F.split("phrase", " "), first, count), " ")
-
+    words = kept(single_words(rows))
+    phrase = F.filter(F.array(*KEYS), lambda k: k != 0).alias("phrase")
+    known = kept(phrase_counts(rows, words, least, budget).select(phrase, F.col("n").alias("a")).withColumn("size", F.size("phrase")))
     cuts = (known.where("size > 1").withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
-            .withColumns({"left": part(1, F.col("k")), "right": part(F.col("k") + 1, F.col("size"))}))
-    counts = known.select("lang", "phrase", "a")
-    scored = (cuts.join(counts.select("lang", F.col("phrase").alias("left"), F.col("a").alias("l")), ["lang", "left"])
-              .join(counts.select("lang", F.col("phrase").alias("right"), F.col("a").alias("r")), ["lang", "right"]))
+            .withColumns({"left": F.slice("phrase", 1, F.col("k")), "right": F.slice("phrase", F.col("k") + 1, F.col("size"))}))
+    scored = (cuts.join(known.select(F.col("phrase").alias("left"), F.col("a").alias("l")), "left")
+              .join(known.select(F.col("phrase").alias("right"), F.col("a").alias("r")), "right"))
     exact = {c: F.col(c).cast("decimal(15,0)") for c in "alr"}
     scored = scored.withColumns({"over": exact["a"] * exact["a"] * F.lit(1_000_000).cast("decimal(7,0)"), "under": exact["l"] * exact["r"]})
-    lowest = scored.groupBy("lang", "phrase", "size", "a").agg(
-        F.min(F.struct(F.expr("over div under").alias("score"), "k", "l", "r")).alias("cut"))
-    longer = known.where("size > 2").select("lang", "a", F.explode(F.array(part(1, F.col("size") - 1), part(2, F.col("size")))).alias("phrase"))
-    inside = longer.groupBy("lang", "phrase").agg(F.max("a").alias("most"))
-    stay = lowest.join(inside, ["lang", "phrase"], "left").where(F.coalesce(F.col("most") * 100 < F.col("a") * share, F.lit(True)))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    top = stay.withColumn("rank", rank).where(F.col("rank") <= best)
-    return top.join(words, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    lowest = scored.groupBy("phrase", "a").agg(F.min(F.struct(F.expr("over div under").alias("score"), "k", "l", "r")).alias("cut"))
+    parts = F.explode(F.array(F.slice("phrase", 1, F.col("size") - 1), F.slice("phrase", 2, F.col("size"))))
+    inside = known.where("size > 2").select("a", parts.alias("phrase")).groupBy("phrase").agg(F.max("a").alias("most"))
+    stay = lowest.join(inside, "phrase", "left").where(F.coalesce(F.col("most") * 100 < F.col("a") * share, F.lit(True)))
+    # Only what may be among the best needs its words, which decide ties.
+    names = words.where(F.col("n") >= least)
+    by_score = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"))
+    top = (stay.join(names.select("lang", F.col("key").alias("first")), F.get("phrase", F.lit(0)) == F.col("first"))
+           .withColumn("rank", F.rank().over(by_score)).where(F.col("rank") <= best))
+    spelled = (top.select("phrase", F.posexplode("phrase").alias("at", "key")).join(names.select("key", "word"), "key").groupBy("phrase")
+               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("text")))
+    rank = F.row_number().over(by_score.orderBy(F.desc("cut.score"), F.desc("a"), "text"))
+    final = top.join(spelled, "phrase").withColumn("rank", rank).where(F.col("rank") <= best)
+    return final.join(words.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select(
+        "lang", F.col("rank").cast("bigint").alias("rank"), F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
