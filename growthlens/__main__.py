@@ -32,13 +32,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result as Parquet into this new folder")
+    parser.add_argument("--keep", help="folder of the table that a job brings up to date (by default it starts a new one)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
+    if args.keep and len(inspect.signature(known[args.job]).parameters) < 3:
+        parser.error(f"{args.job} keeps no table between runs")
 
     from growthlens.session import build_session
 
     spark = build_session(f"growthlens-{args.job}")
-    result = known[args.job](spark, args.data_dir)
+    result = known[args.job](spark, args.data_dir, *([args.keep] if args.keep else []))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

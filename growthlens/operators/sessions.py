@@ -54,11 +54,12 @@ def session_ordered_funnel(events: DataFrame) -> DataFrame:
     w = Window.orderBy("stage_order")
     first = F.first("sessions").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     prev_sessions = F.lag("sessions").over(w)
+    is_first = F.col("stage_order") == 1
     return all_counts.select(
         F.col("stage_order").cast("int").alias("stage_order"), C.stage_name("stage_order").alias("stage_name"),
         F.col("sessions").cast("bigint").alias("sessions"),
-        F.when(F.col("stage_order") == 1, F.lit(100.0)).otherwise(C.pct("sessions", prev_sessions)).alias("step_conv_pct"),
-        C.pct("sessions", first).alias("overall_conv_pct")).orderBy("stage_order")
+        F.when(is_first, F.lit(100.0)).otherwise(C.pct("sessions", prev_sessions)).alias("step_conv_pct"),
+        F.when(is_first, F.lit(100.0)).otherwise(C.pct("sessions", first)).alias("overall_conv_pct")).orderBy("stage_order")
 
 
 def heavy_user_report(events: DataFrame, k: int = 20) -> DataFrame:
@@ -104,7 +105,7 @@ f AS (SELECT *, lag(sessions) OVER (ORDER BY stage_order) AS prev,
              first_value(sessions) OVER (ORDER BY stage_order) AS top FROM c)
 SELECT CAST(stage_order AS INTEGER) AS stage_order, stage_name, CAST(sessions AS BIGINT) AS sessions,
        CASE WHEN stage_order = 1 THEN 100.0 ELSE {pct_sql('sessions', 'prev')} END AS step_conv_pct,
-       {pct_sql('sessions', 'top')} AS overall_conv_pct
+       CASE WHEN stage_order = 1 THEN 100.0 ELSE {pct_sql('sessions', 'top')} END AS overall_conv_pct
 FROM f
 """
 

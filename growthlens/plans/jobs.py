@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.operators import (cohorts, experiment_events, experiments, funnel, products, quality, sessions,
-                                  trends)
+from growthlens.operators import (anomalies, cohorts, customers, daily_kpis, experiment_events, experiment_outcomes,
+                                  experiment_readout, experiments, funnel, products, profiles, quality, sessions, trends)
 from growthlens.plans import adhoc, refresh
 from growthlens.session import new_output_dir
-from growthlens.functions.columns import utc_date
 from growthlens.operators.dedup import first_received
-from growthlens.sources import ingest, landing, tables, upload, writers
+from growthlens.schemas import AB_ASSIGNMENT_SCHEMA, EVENT_COLUMNS
+from growthlens.sources import events_store, landing, tables, upload, writers
 
 # Relative standard deviation of the HyperLogLog sketches behind the approximate counts:
 # about 1 % error, so counts stay well within 5 % of the exact value.
@@ -372,32 +372,62 @@ def unknown_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- ingest and table builds -----------------------------------------------------------------
 
-_EVENT_OUTPUT = ["event_id", "user_id", "session_id", "event_type", "event_timestamp", "product_id", "category",
-                 "revenue", "device_type", "country"]
-
-
 def events_landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing lines the ingest rejects, with the first failed rule."""
     return landing.quarantine(tables.read_event_landing(spark, data_dir))
 
 
-def events_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and upsert every landing line; write the table by event date and the quarantine."""
-    out = new_output_dir(spark, "events_landing_ingest")
-    log, lines = _events(spark, data_dir), tables.read_event_landing(spark, data_dir)
-    landing.quarantine(lines).write.parquet(f"{out}/quarantine")
-    table = landing.ingest_all(log, lines).withColumn("event_date", utc_date("event_timestamp"))
-    writers.rebalanced(table, ["event_date"]).write.partitionBy("event_date").parquet(f"{out}/events")
-    return spark.read.parquet(f"{out}/events").select(*_EVENT_OUTPUT, "received_at")
+def _stored_events(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """The lasting events table with the arrival time of events that no landing line had."""
+    lines = landing.accepted(tables.read_event_landing(spark, data_dir)).select("event_id").distinct()
+    received = (first_received(_events(spark, data_dir)).select("event_id", "received_at")
+                .join(lines, "event_id", "left_anti"))
+    return (events_store.events(spark, table_dir).join(received, "event_id", "left")
+            .select(*EVENT_COLUMNS, "received_at"))
+
+
+def events_landing_ingest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Apply all pending landing files to the events table in ``table_dir`` (by default a new one) and return the table."""
+    table_dir = table_dir or new_output_dir(spark, "events_store")
+    events_store.create(spark, _events(spark, data_dir), table_dir)
+    events_store.apply_files(spark, tables.read_event_landing(spark, data_dir), table_dir)
+    return _stored_events(spark, data_dir, table_dir)
+
+
+def events_ingest_resume(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Like ``events_landing_ingest``, with a stop after the first pending file."""
+    table_dir = table_dir or new_output_dir(spark, "events_store")
+    events_store.create(spark, _events(spark, data_dir), table_dir)
+    events_store.apply_files(spark, tables.read_event_landing(spark, data_dir), table_dir, max_files=1)
+    return events_landing_ingest(spark, data_dir, table_dir)
 
 
-def events_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-file ingest that stops after its first file, then resumes to the end."""
-    state = new_output_dir(spark, "events_ingest")
-    lines = tables.read_event_landing(spark, data_dir)
-    ingest.ingest(spark, lines, state, max_files=1)
-    ingest.ingest(spark, lines, state)
-    return ingest.events_table(spark, _events(spark, data_dir), state)
+def events_table_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Apply all pending landing files to the events table; what each applied file changed on each event date."""
+    table_dir = table_dir or new_output_dir(spark, "events_store")
+    events_store.create(spark, _events(spark, data_dir), table_dir)
+    events_store.apply_files(spark, tables.read_event_landing(spark, data_dir), table_dir)
+    return events_store.changed_dates(spark, table_dir)
+
+
+def daily_kpi_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Apply the days of arrivals that ``state_dir`` (by default a new one) lacks and return its daily KPI table."""
+    state_dir = state_dir or new_output_dir(spark, "daily_kpis")
+    daily_kpis.apply_batches(spark, _events(spark, data_dir), state_dir)
+    return daily_kpis.daily_kpis(spark, state_dir)
+
+
+def user_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and register the table of users, and the funnel and cohort reports that follow from it."""
+    out = new_output_dir(spark, "user_profiles")
+    table = profiles.user_profiles(_events(spark, data_dir))
+    writers.write_snapshot(table, f"{out}/table", table.schema)
+    stored = writers.register_table(spark, "user_profiles", f"{out}/table", table.schema)
+    activity = profiles.cohort_activity(stored)
+    writers.write_snapshot(activity, f"{out}/cohort_activity", activity.schema)
+    for name, report in profiles.profile_reports(stored, spark.read.parquet(f"{out}/cohort_activity")).items():
+        report.write.parquet(f"{out}/{name}")
+    return stored
 
 
 def events_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,6 +474,43 @@ def experiment_conversion_by_device(spark: SparkSession, data_dir: str) -> DataF
                                                              _events(spark, data_dir))
 
 
+def experiment_outcomes_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the A/B table with outcomes taken from the clickstream, and register it in place of an earlier one."""
+    path = new_output_dir(spark, "ab_outcomes")
+    rows = experiment_outcomes.outcomes(tables.read_ab_assignment(spark, data_dir), tables.read_experiment_registry(spark, data_dir),
+                                        _events(spark, data_dir))
+    writers.write_snapshot(rows, path, AB_ASSIGNMENT_SCHEMA)
+    return writers.register_table(spark, "ab_test", path, AB_ASSIGNMENT_SCHEMA)
+
+
+def experiment_revenue_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per assigned user compared between arms, adjusted for spending before the experiment."""
+    return experiment_outcomes.revenue_adjusted(experiment_outcomes.spending(
+        tables.read_ab_assignment(spark, data_dir), tables.read_experiment_registry(spark, data_dir), _events(spark, data_dir)))
+
+
+def experiment_daily_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's conversion test as it stood at the end of each day."""
+    return experiment_readout.daily_readout(tables.read_ab_assignment(spark, data_dir),
+                                            tables.read_experiment_registry(spark, data_dir))
+
+
+# ---- customers and monitoring ------------------------------------------------------------------
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on recency, orders and revenue."""
+    return customers.value_scores(_events(spark, data_dir))
+
+
+def kpi_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily metrics per device against their last 28 days; the alerts are also written apart."""
+    out = new_output_dir(spark, "kpi_anomalies")
+    anomalies.kpi_deviations(_events(spark, data_dir)).write.parquet(f"{out}/all")
+    rows = spark.read.parquet(f"{out}/all")
+    rows.where("is_alert").write.parquet(f"{out}/alerts")
+    return rows
+
+
 # ---- scheduled refresh and ad-hoc SQL --------------------------------------------------------
 
 def growth_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ kept only when it is a plain decimal with a point that fits decimal(10,2).
 
 Upsert semantics: the final table is the clean event log with every event id that has
 accepted landing lines replaced by its winning line (greatest file name, then highest
-line number).  That result depends only on the set of applied files, which is what
-makes the per-file ingest in ``ingest`` restartable.
+line number).  ``events_store`` applies files to a lasting table by the same rules.
 """
 
 from __future__ import annotations

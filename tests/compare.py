@@ -1,4 +1,4 @@
-"""Compare a Spark result with the rows of a DuckDB query over the same Parquet tables."""
+"""Compare a Spark result with the rows of a DuckDB query or a plain Python function over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ import os
 
 import duckdb
 
+from tests.plain import stored_events
+
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
@@ -50,10 +52,17 @@ def _same(a, b, rel: float, abs_tol: float) -> bool:
     return a == b
 
 
-def assert_rows_match(spark_df, data_dir: str, sql: str, rel: float = 1e-9, abs_tol: float = 1e-9,
+def assert_rows_match(spark_df, data_dir: str, sql, rel: float = 1e-9, abs_tol: float = 1e-9,
                       ordered: bool = False):
-    """Same column names, same number of rows, equal cells (numbers within tolerance)."""
-    cols, expected = duck_rows(data_dir, sql)
+    """Same column names, same number of rows, equal cells (numbers within tolerance).
+
+    ``sql`` is a query, or a function of ``tests.plain``, which does not name the columns of an empty result.
+    """
+    if callable(sql):
+        rows = sql(stored_events(data_dir))
+        cols, expected = (list(rows[0]) if rows else spark_df.columns), [tuple(r.values()) for r in rows]
+    else:
+        cols, expected = duck_rows(data_dir, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected]

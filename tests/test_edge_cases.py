@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from growthlens.operators import cohorts, funnel, trends
+from growthlens.operators import trends
 from growthlens.plans import jobs
 from growthlens.schemas import EVENT_LOG_SCHEMA
+from tests import plain
 from tests.compare import assert_rows_match
 
 UTC = dt.timezone.utc
@@ -63,15 +64,15 @@ def test_funnel_skips_absent_stage_and_allows_negative_dropoff(spark, funnel_dir
 
 
 @pytest.mark.parametrize("job,sql", [
-    (jobs.funnel_metrics, funnel.FUNNEL_METRICS_SQL),
-    (jobs.funnel_metrics_all_stages, funnel.FUNNEL_ALL_STAGES_SQL),
-    (jobs.segmented_funnel_device, funnel.SEGMENTED_FUNNEL_DEVICE_SQL),
-    (jobs.segmented_funnel_country, funnel.SEGMENTED_FUNNEL_COUNTRY_SQL),
-    (jobs.category_revenue, funnel.CATEGORY_REVENUE_SQL),
-    (jobs.kpi_overview, funnel.KPI_OVERVIEW_SQL),
-    (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
-    (jobs.cohort_revenue, cohorts.COHORT_REVENUE_SQL),
-    (jobs.retention_matrix_censored, cohorts.RETENTION_MATRIX_CENSORED_SQL),
+    (jobs.funnel_metrics, plain.funnel_metrics),
+    (jobs.funnel_metrics_all_stages, plain.funnel_metrics_all_stages),
+    (jobs.segmented_funnel_device, plain.segmented_funnel("device_type")),
+    (jobs.segmented_funnel_country, plain.segmented_funnel("country")),
+    (jobs.category_revenue, plain.category_revenue),
+    (jobs.kpi_overview, plain.kpi_overview),
+    (jobs.cohort_retention, plain.cohort_retention),
+    (jobs.cohort_revenue, plain.cohort_revenue),
+    (jobs.retention_matrix_censored, plain.retention_matrix_censored),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_hand_table_matches_reference_sql(spark, funnel_dir, job, sql):
     assert_rows_match(job(spark, funnel_dir), funnel_dir, sql)
@@ -131,8 +132,8 @@ def test_week_nine_purchase_is_excluded(spark):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
-    (jobs.retention_matrix_censored, cohorts.RETENTION_MATRIX_CENSORED_SQL),
+    (jobs.cohort_retention, plain.cohort_retention),
+    (jobs.retention_matrix_censored, plain.retention_matrix_censored),
     (jobs.daily_funnel_trend, trends.DAILY_FUNNEL_TREND_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_calendar_results_do_not_depend_on_session_time_zone(spark, odd_dir, job, sql):

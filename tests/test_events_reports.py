@@ -1,20 +1,21 @@
 import pytest
 
-from growthlens.operators import cohorts, products, sessions, trends
+from growthlens.operators import products, sessions, trends
 from growthlens.plans import jobs
+from tests import plain
 from tests.compare import assert_rows_match
 
 CASES = [
     (jobs.product_funnel, products.PRODUCT_FUNNEL_SQL),
-    (jobs.user_cohorts, cohorts.USER_COHORTS_SQL),
-    (jobs.cohort_sizes, cohorts.COHORT_SIZES_SQL),
-    (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
-    (jobs.cohort_revenue, cohorts.COHORT_REVENUE_SQL),
-    (jobs.cohort_retention_by_device, cohorts.COHORT_RETENTION_BY_DEVICE_SQL),
-    (jobs.retention_matrix, cohorts.RETENTION_MATRIX_SQL),
-    (jobs.retention_matrix_censored, cohorts.RETENTION_MATRIX_CENSORED_SQL),
-    (jobs.retention_curves, cohorts.RETENTION_CURVES_SQL),
-    (jobs.retention_summary, cohorts.RETENTION_SUMMARY_SQL),
+    (jobs.user_cohorts, plain.user_cohorts),
+    (jobs.cohort_sizes, plain.cohort_sizes),
+    (jobs.cohort_retention, plain.cohort_retention),
+    (jobs.cohort_revenue, plain.cohort_revenue),
+    (jobs.cohort_retention_by_device, plain.retention_by_first("device_type", "first_device")),
+    (jobs.retention_matrix, plain.retention_matrix),
+    (jobs.retention_matrix_censored, plain.retention_matrix_censored),
+    (jobs.retention_curves, plain.retention_curves),
+    (jobs.retention_summary, plain.retention_summary),
     (jobs.weekly_kpi_trend, trends.WEEKLY_KPI_TREND_SQL),
     (jobs.daily_funnel_trend, trends.DAILY_FUNNEL_TREND_SQL),
     (jobs.late_event_report, trends.LATE_EVENT_REPORT_SQL),

@@ -2,6 +2,7 @@ import pytest
 
 from growthlens.operators import experiment_events
 from growthlens.plans import adhoc, jobs
+from tests import plain
 from tests.compare import assert_rows_match
 
 CASES = [
@@ -33,8 +34,7 @@ def test_default_ad_hoc_query_runs(spark, small_dir):
 
 
 def test_retention_by_country_matches_reference_sql(spark, odd_dir):
-    from growthlens.operators import cohorts
-    assert_rows_match(jobs.cohort_retention_by_country(spark, odd_dir), odd_dir, cohorts.RETENTION_BY_COUNTRY_SQL)
+    assert_rows_match(jobs.cohort_retention_by_country(spark, odd_dir), odd_dir, plain.retention_by_first("country", "first_country"))
 
 
 def test_srm_by_device_adds_up_and_matches_plain_python(spark, odd_dir):

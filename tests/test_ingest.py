@@ -3,7 +3,7 @@ import tempfile
 import pytest
 
 from growthlens.plans import jobs
-from growthlens.sources import ingest, landing, tables, writers
+from growthlens.sources import landing, tables, writers
 from tests.compare import assert_rows_match
 
 CASES = [
@@ -23,25 +23,6 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
     assert_rows_match(job(spark, data_dir), data_dir, sql)
 
 
-def test_resume_after_stop_mid_file_equals_one_shot(spark, odd_dir):
-    state = tempfile.mkdtemp(prefix="ingest-state-")
-    lines = tables.read_event_landing(spark, odd_dir)
-    first, second = ingest.landing_files(lines)[:2]
-    # A run that died while staging the second file: its attempt folder exists, no commit marker.
-    ingest.ingest(spark, lines, state, max_files=1)
-    landing.accepted(lines.where(lines.file_name == second)).limit(5).write.parquet(f"{state}/staged/crashed")
-    assert set(ingest.committed_files(spark, state)) == {first}
-    ingest.ingest(spark, lines, state)
-    ingest.ingest(spark, lines, state)  # a rerun after completion changes nothing
-    assert len(ingest.committed_files(spark, state)) == len(ingest.landing_files(lines))
-    log = tables.read_event_log(spark, odd_dir)
-    resumed = ingest.events_table(spark, log, state)
-    one_shot = landing.ingest_all(log, lines)
-    assert resumed.exceptAll(one_shot).count() == 0 and one_shot.exceptAll(resumed).count() == 0
-    q = ingest.quarantine_table(spark, state)
-    assert q.count() == q.dropDuplicates(["file_name", "line_no"]).count() == landing.quarantine(lines).count()
-
-
 def test_events_table_keeps_comments_and_partitions(spark, small_dir):
     t = jobs.events_table_build(spark, small_dir)
     assert t.schema["revenue"].metadata.get("comment")

@@ -1,8 +1,8 @@
 import pytest
 
-from growthlens.operators import funnel
 from growthlens.plans import jobs
 from growthlens.sources import commits
+from tests import plain
 from tests.compare import assert_rows_match
 
 
@@ -11,7 +11,7 @@ def test_refresh_writes_every_report_from_the_clean_table(spark, small_dir):
     assert {"events", "funnel_metrics", "cohort_retention", "experiment_results", "top_products"} <= set(manifest)
     assert all(r.rows > 0 for r in manifest.values())
     written = spark.read.parquet(manifest["funnel_metrics"].path)
-    assert_rows_match(written.orderBy("stage_order"), small_dir, funnel.FUNNEL_METRICS_SQL)
+    assert_rows_match(written.orderBy("stage_order"), small_dir, plain.funnel_metrics)
 
 
 def test_refresh_resumes_after_a_failure(spark, small_dir):

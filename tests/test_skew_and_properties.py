@@ -13,6 +13,7 @@ from growthlens.operators import cohorts, funnel, sessions
 from growthlens.operators.dedup import first_received
 from growthlens.plans import jobs
 from growthlens.schemas import EVENT_LOG_SCHEMA
+from tests import plain
 from tests.compare import assert_rows_match
 
 UTC = dt.timezone.utc
@@ -44,11 +45,11 @@ def skewed_dir(spark):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (jobs.funnel_metrics, funnel.FUNNEL_METRICS_SQL),
-    (jobs.segmented_funnel_device, funnel.SEGMENTED_FUNNEL_DEVICE_SQL),
-    (jobs.kpi_overview, funnel.KPI_OVERVIEW_SQL),
-    (jobs.cohort_retention, cohorts.COHORT_RETENTION_SQL),
-    (jobs.cohort_revenue, cohorts.COHORT_REVENUE_SQL),
+    (jobs.funnel_metrics, plain.funnel_metrics),
+    (jobs.segmented_funnel_device, plain.segmented_funnel("device_type")),
+    (jobs.kpi_overview, plain.kpi_overview),
+    (jobs.cohort_retention, plain.cohort_retention),
+    (jobs.cohort_revenue, plain.cohort_revenue),
     (jobs.session_summary, sessions.SESSION_SUMMARY_SQL),
     (jobs.session_ordered_funnel, sessions.SESSION_ORDERED_FUNNEL_SQL),
     (jobs.heavy_user_report, sessions.HEAVY_USER_REPORT_SQL),
