@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.components import connected_components
-from growthlens.llm.frames import lists, slices, text_of, with_end
+from growthlens.llm.frames import key_filter, lists, slices, text_of, with_end
 from growthlens.session import kept, table_path
 
 SHINGLE_WORDS = 4
@@ -42,6 +42,8 @@ REMEMBERED = 400_000
 FEW = 5
 #: And so many of the smaller groups of a signature with more.
 MANY = 16
+#: Most bits of the filter for texts that have partners.
+FILTER_BITS = 1 << 29
 #: Shingles in a block of sets that are compared together.
 BLOCK = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -71,8 +73,9 @@ def shingles(text: str, hashes: WordHashes, size: int) -> np.ndarray:
     count = len(words) - size + 1
     found = np.full(count, size, np.uint64)
     for k in range(size):
-        found = mixed(found * ODD + codes[k:k + count])
-    return np.unique(found)
+        found = found * ODD + codes[k:k + count]
+        found ^= found >> np.uint64(29)
+    return np.unique(mixed(found))
 
 
 def bands(size: int, similarity: int) -> list[tuple[int, int]]:
@@ -89,14 +92,16 @@ def bands(size: int, similarity: int) -> list[tuple[int, int]]:
 def signatures(found: np.ndarray, similarity: int) -> np.ndarray:
     """The signatures of a set of shingle hashes."""
     out = []
+    values, upper, lower = mixed(found), found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)
     for high, most in bands(len(found), similarity):
         if not most:
             continue  # only equal sets
         spare = 0 if most < 4 else 1 + most // 32
         count = most // 2 + 1 + spare
-        place = (found >> np.uint64(32)).astype(np.int64) % count * PARTS + (found & np.uint64(0xFFFFFFFF)).astype(np.int64) % PARTS
+        # The upper half of a hash says which partition it is in, the lower half which part.
+        place = ((upper * np.uint64(count) >> np.uint64(32)) * np.uint64(PARTS) + (lower * np.uint64(PARTS) >> np.uint64(32))).astype(np.int64)
         sums, sizes = np.zeros(count * PARTS, np.uint64), np.bincount(place, minlength=count * PARTS).reshape(-1, PARTS)
-        np.add.at(sums, place, mixed(found))
+        np.add.at(sums, place, values)
         sums = sums.reshape(-1, PARTS)
         both = sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums  # of the two parts besides each
         name = (np.arange(count * PARTS, dtype=np.uint64) * ODD + np.uint64(high)).reshape(-1, PARTS)
@@ -104,7 +109,7 @@ def signatures(found: np.ndarray, similarity: int) -> np.ndarray:
         # Two sets agree in more partitions than ``spare``; a set needs signatures without shingles only if
         # that many of its partitions have one.
         wanted = ~empty if empty.any(axis=1).sum() <= spare else np.ones_like(empty)
-        out.append(mixed(both ^ mixed(name))[wanted])
+        out.append(mixed(both ^ name)[wanted])
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -280,6 +285,18 @@ def similar_sets(docs: DataFrame, similarity: int = 85, size: int = SHINGLE_WORD
             found = [shingles(t.as_py(), hashes, size).view(np.int64) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("node"), lists(found, np.int64)], ["node", "found"])
 
+    wanted = kept(sources.select(F.col("of_hash").alias("key")))
+    count = wanted.count()
+    if 4 * count < FILTER_BITS:  # few texts have partners: the others need not be shuffled
+        some = key_filter(wanted, min(FILTER_BITS, 1 << (16 * count + 32_768).bit_length())).tobytes()
+
+        def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits = np.frombuffer(some, np.uint8)
+            for batch in batches:
+                place = batch.column("text_hash").to_numpy() & (len(bits) * 8 - 1)
+                yield batch.filter(pa.array(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0))
+
+        rows = rows.mapInArrow(chosen, "id bigint, text_hash bigint, text string")
     texts = rows.join(sources, (F.col("text_hash") == F.col("of_hash")) & F.col("id").eqNullSafe(F.col("of")))
     members = kept(texts.select("node", "text").mapInArrow(hashed, "node bigint, found array<bigint>").dropDuplicates(["node"]))
 
