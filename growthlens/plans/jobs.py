@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.operators import (anomalies, cohorts, customers, daily_kpis, experiment_events, experiment_outcomes,
-                                  experiment_readout, experiments, funnel, products, profiles, quality, sessions, trends)
+from growthlens.operators import (anomalies, carts, cohorts, customers, daily_kpis, experiment_events,
+                                  experiment_interactions, experiment_outcomes, experiment_readout, experiments, funnel, growth,
+                                  products, profiles, quality, sessions, trends)
 from growthlens.plans import adhoc, refresh
 from growthlens.session import new_output_dir
 from growthlens.operators.dedup import first_received
@@ -495,8 +496,24 @@ def experiment_daily_readout(spark: SparkSession, data_dir: str) -> DataFrame:
                                             tables.read_experiment_registry(spark, data_dir))
 
 
+def experiment_interactions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of experiments on common users, and how much one changes the other's uplift."""
+    return experiment_interactions.interactions(tables.read_ab_assignment(spark, data_dir),
+                                                tables.read_experiment_registry(spark, data_dir))
+
+
 # ---- customers and monitoring ------------------------------------------------------------------
 
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's active users as new, retained, returning and lost ones, with their revenue."""
+    return growth.growth_accounting(_events(spark, data_dir))
+
+
+def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that known users put in the cart and neither bought nor removed."""
+    return carts.open_carts(_events(spark, data_dir))
+
+
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, orders and revenue."""
     return customers.value_scores(_events(spark, data_dir))
