@@ -37,6 +37,8 @@ LIST = 32
 JOINED = 20
 ORDERS = 14
 BLOCK = 4_096
+#: Tasks that the random orders are dealt to at most: Spark's driver holds some hundred sampled places for each.
+ORDER_TASKS = 1_000
 #: The graph is done when a round of NN-descent brings the lists nearer by less than this share.
 LEAST_GAIN = 0.002
 #: Nearest vectors whose lists a search looks up in the end, and lists that it looks up at a time.
@@ -135,7 +137,7 @@ def first_lists(codes: DataFrame, count: int, queries: DataFrame | None = None)
     rows = codes.withColumn("asks", F.lit(False))
     if only_queries:
         rows = rows.unionByName(queries.withColumn("asks", F.lit(True)))
-    parts = max(1, count * ORDERS // (4 * BLOCK))
+    parts = min(max(1, count * ORDERS // (4 * BLOCK)), ORDER_TASKS)
     return (rows.mapInArrow(place, "order int, place bigint, id bigint, code binary, asks boolean")
             .repartitionByRange(parts, "order", "place").sortWithinPartitions("order", "place").mapInArrow(compare, LISTED))
 

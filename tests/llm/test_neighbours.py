@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -64,3 +66,9 @@ def test_odd_vectors_and_copies(spark):
     assert {r.query_id for r in got} == {0, 30, 104}
     assert neighbours.largest_products(table.limit(0), F.lit(True)).count() == 0
     assert neighbours.largest_products(table.where("vec_id = 104"), F.lit(True)).count() == 0
+
+
+def test_the_ranges_of_the_random_orders_do_not_grow_with_the_table(spark):
+    codes = spark.createDataFrame([(1, b"\0\0\0\0")], "id long, code binary")
+    plan = neighbours.first_lists(codes, 100_000_000)._jdf.queryExecution().optimizedPlan().toString()
+    assert int(re.search(r"RepartitionByExpression .*, (\d+)", plan).group(1)) <= 1_000
