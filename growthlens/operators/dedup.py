@@ -24,6 +24,35 @@ def first_received(event_log: DataFrame) -> DataFrame:
             .where(F.col("_copy") == 1).drop("_copy"))
 
 
+#: Bits of the filter for keys; its size, and so that of its broadcast, is fixed.
+FILTER_BITS = 1 << 27
+PART_BITS = 32_768
+
+
+def split_by_key(rows: DataFrame, keys: DataFrame, key: str = "event_id") -> tuple[DataFrame, DataFrame]:
+    """(some, others): all rows whose ``key`` is among ``keys``, with a few more, and the others.
+
+    It takes no shuffle of ``rows``, so that only ``some`` have to go through an exact join or window.
+    """
+    place = F.xxhash64(key).bitwiseAND(F.lit(FILTER_BITS - 1))
+    part, bit = (place / PART_BITS).cast("int"), (place % PART_BITS).cast("int")
+    parts = (keys.select(part.alias("_part"), bit.cast("long").alias("_bit"))
+             .groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bitmap")))
+    byte = F.conv(F.hex(F.substring("_bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    among = F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))
+    marked = rows.withColumn("_part", part).join(F.broadcast(parts), "_part", "left")
+    return marked.where(among).select(*rows.columns), marked.where(~among).select(*rows.columns)
+
+
+def first_received_whole(event_log: DataFrame) -> DataFrame:
+    """``first_received`` for whole rows: only events that may have copies are shuffled and sorted."""
+    if "received_at" not in event_log.columns:
+        return event_log
+    repeated = event_log.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    some, single = split_by_key(event_log, repeated)
+    return single.unionByName(first_received(some))
+
+
 def first_assignment(assignments: DataFrame) -> DataFrame:
     """One row per (experiment_id, user_id): the earliest assigned_at, ties to the smaller group_name.
 

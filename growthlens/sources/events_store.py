@@ -4,7 +4,8 @@ The table is partitioned by event date.  A run applies all pending files togethe
 what each file changes, writes new versions of the dates that change, and leaves the files of all
 other dates as they are.  Its folder holds ordinary Parquet tables:
 
-* ``events/version=…/event_date=…``: the events of a date, as one run left them
+* ``events/version=…/event_date=…``: the events of a date, as one run left them; ``received_at`` is
+  NULL for those from landing files
 * ``quarantine/version=…``: rejected lines with the reason
 * ``changes/version=…``: what each file changed on each date.  It is written last, in one file, and
   publishes the run.
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from growthlens.functions.columns import utc_date
+from growthlens.operators.dedup import first_received_whole, split_by_key
 from growthlens.schemas import EVENT_COLUMNS, EVENTS_TABLE_SCHEMA
 from growthlens.session import kept
 from growthlens.sources import landing as L
-from growthlens.sources.writers import clean_events_table, conform, rebalanced
+from growthlens.sources.writers import conform, rebalanced
 
+STORED_SCHEMA = T.StructType(EVENTS_TABLE_SCHEMA.fields + [T.StructField("received_at", T.TimestampType())])
 _KINDS = ["inserted", "replaced", "moved_in", "moved_out"]
 CHANGES = ("version string, file_name string, event_date date, inserted bigint, replaced bigint, moved_in bigint, "
            "moved_out bigint, rows_after bigint")
@@ -63,15 +66,20 @@ def dates(spark: SparkSession, table_dir: str) -> DataFrame:
             .select("event_date", "last.version", F.col("last.rows_after").alias("rows")))
 
 
-def events(spark: SparkSession, table_dir: str, among: DataFrame | None = None) -> DataFrame:
-    """The events table; with ``among`` (event_date) only those dates."""
+def events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The events table."""
+    return stored_events(spark, table_dir).drop("received_at")
+
+
+def stored_events(spark: SparkSession, table_dir: str, among: DataFrame | None = None) -> DataFrame:
+    """The events with their ``received_at``; with ``among`` (event_date) only those dates."""
     found = dates(spark, table_dir).where("rows > 0")
     if among is not None:
         found = found.join(among, "event_date", "left_semi")
     paths = [f"{table_dir}/events/version={r.version}/event_date={r.event_date}" for r in found.collect()]  # as many as dates
     if not paths:
-        return spark.createDataFrame([], EVENTS_TABLE_SCHEMA)
-    schema = T.StructType(EVENTS_TABLE_SCHEMA.fields + [T.StructField("version", T.StringType())])
+        return spark.createDataFrame([], STORED_SCHEMA)
+    schema = T.StructType(STORED_SCHEMA.fields + [T.StructField("version", T.StringType())])
     return spark.read.schema(schema).option("basePath", f"{table_dir}/events").parquet(*paths).drop("version")
 
 
@@ -86,9 +94,12 @@ def _new_version(spark: SparkSession, table_dir: str) -> str:
     return f"{int(last.split('-')[0]) + 1 if last else 0:08d}-{uuid.uuid4().hex}"
 
 
-def _write_dates(rows: DataFrame, table_dir: str, version: str) -> None:
-    rebalanced(conform(rows, EVENTS_TABLE_SCHEMA), ["event_date"]).write.partitionBy("event_date").parquet(
-        f"{table_dir}/events/version={version}")
+def _write_dates(rows: DataFrame, table_dir: str, version: str, in_place: DataFrame | None = None) -> None:
+    """Write the events of some dates; those ``in_place`` come from files by date, so they need no shuffle."""
+    out = rebalanced(conform(rows, STORED_SCHEMA), ["event_date"])
+    if in_place is not None:
+        out = conform(in_place, STORED_SCHEMA).unionByName(out)
+    out.write.partitionBy("event_date").parquet(f"{table_dir}/events/version={version}")
 
 
 def _publish(rows: DataFrame, table_dir: str, version: str) -> None:
@@ -100,7 +111,10 @@ def create(spark: SparkSession, event_log: DataFrame, table_dir: str) -> None:
     if changes(spark, table_dir).limit(1).count():
         return
     version = _new_version(spark, table_dir)
-    _write_dates(clean_events_table(event_log), table_dir, version)
+    clean = first_received_whole(event_log).withColumn("event_date", utc_date("event_timestamp"))
+    if "received_at" not in clean.columns:
+        clean = clean.withColumn("received_at", F.lit(None))
+    _write_dates(clean, table_dir, version)
     written = _read(spark, f"{table_dir}/events/version={version}", "event_id bigint, event_date date")
     zero = [F.lit(0).cast("bigint").alias(k) for k in _KINDS]
     _publish(written.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_after"))
@@ -147,7 +161,8 @@ def apply_files(spark: SparkSession, landing: DataFrame, table_dir: str, max_fil
      .write.parquet(f"{table_dir}/quarantine/version={version}"))
     good = lines.where("reason IS NULL")
     ids = good.select("event_id").distinct()
-    steps = kept(_steps(good, events(spark, table_dir).join(ids, "event_id", "left_semi")))
+    some, _ = split_by_key(events(spark, table_dir), ids)
+    steps = kept(_steps(good, some.join(ids, "event_id", "left_semi")))
     changed = steps.where(~F.col("event").eqNullSafe(F.col("before")))
 
     day, old_day = F.col("event.event_date"), F.col("before.event_date")
@@ -168,9 +183,10 @@ def apply_files(spark: SparkSession, landing: DataFrame, table_dir: str, max_fil
     touched = report.select("event_date").distinct()
     ids_changed = changed.select("event.event_id").distinct()
     # An event may be changed by one file and confirmed by a later one; what the last file has stays.
-    final = steps.where("last").select("event.*").join(ids_changed, "event_id", "left_semi")
-    stay = events(spark, table_dir, touched).join(ids_changed, "event_id", "left_anti")
-    _write_dates(stay.unionByName(final), table_dir, version)
+    final = (steps.where("last").select("event.*", F.lit(None).cast("timestamp").alias("received_at"))
+             .join(ids_changed, "event_id", "left_semi"))
+    some, others = split_by_key(stored_events(spark, table_dir, touched), ids_changed)
+    _write_dates(some.join(ids_changed, "event_id", "left_anti").unionByName(final), table_dir, version, others)
     unchanged = files.join(report, "file_name", "left_anti").select(
         "file_name", F.lit(None).cast("date").alias("event_date"), *[none.alias(k) for k in [*_KINDS, "rows_after"]])
     _publish(report.unionByName(unchanged), table_dir, version)
