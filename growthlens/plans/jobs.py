@@ -16,7 +16,7 @@ from growthlens.operators import (anomalies, carts, cohorts, customers, daily_kp
                                   products, profiles, quality, sessions, trends)
 from growthlens.plans import adhoc, refresh
 from growthlens.session import new_output_dir
-from growthlens.operators.dedup import first_received
+from growthlens.operators.dedup import first_received, first_received_whole
 from growthlens.schemas import AB_ASSIGNMENT_SCHEMA, EVENT_COLUMNS
 from growthlens.sources import events_store, landing, tables, upload, writers
 
@@ -446,7 +446,7 @@ def ab_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean events as CSV and return what reading the files back gives."""
     path = new_output_dir(spark, "events_csv")
-    writers.export_events_csv(first_received(_events(spark, data_dir)), path)
+    writers.export_events_csv(first_received_whole(_events(spark, data_dir)), path)
     return writers.read_events_csv(spark, path)
 
 
