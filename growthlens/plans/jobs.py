@@ -16,7 +16,7 @@ from growthlens.operators import (anomalies, carts, cohorts, customers, daily_kp
                                   products, profiles, quality, sessions, trends)
 from growthlens.plans import adhoc, refresh
 from growthlens.session import new_output_dir
-from growthlens.operators.dedup import first_received, first_received_whole
+from growthlens.operators.dedup import first_received_whole, split_by_key
 from growthlens.schemas import AB_ASSIGNMENT_SCHEMA, EVENT_COLUMNS
 from growthlens.sources import events_store, landing, tables, upload, writers
 
@@ -381,10 +381,9 @@ def events_landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_events(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
     """The lasting events table with the arrival time of events that no landing line had."""
     lines = landing.accepted(tables.read_event_landing(spark, data_dir)).select("event_id").distinct()
-    received = (first_received(_events(spark, data_dir)).select("event_id", "received_at")
-                .join(lines, "event_id", "left_anti"))
-    return (events_store.events(spark, table_dir).join(received, "event_id", "left")
-            .select(*EVENT_COLUMNS, "received_at"))
+    some, others = split_by_key(events_store.stored_events(spark, table_dir).select(*EVENT_COLUMNS, "received_at"), lines)
+    landed = some.join(lines.withColumn("landed", F.lit(True)), "event_id", "left")
+    return others.unionByName(landed.withColumn("received_at", F.when(F.col("landed").isNull(), F.col("received_at"))).drop("landed"))
 
 
 def events_landing_ingest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
