@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.frames import lists, slices
-from growthlens.session import kept, table_path
+from growthlens.session import kept, kept_in_loop, table_path
 
 #: Length of a neighbour list, and of the part of it that takes part in joins.
 LIST = 32
@@ -218,10 +218,10 @@ def build_graph(codes: DataFrame, count: int) -> DataFrame:
     def nearness(lists_: DataFrame) -> float:
         return lists_.agg(F.avg(F.aggregate("near", F.lit(0.0), lambda total, x: total + x))).first()[0] or 0.0
 
-    graph = kept(merged(first_lists(codes, count)))
+    graph = kept_in_loop(merged(first_lists(codes, count)))
     before = nearness(graph)
     while True:
-        graph = kept(merged(graph.unionByName(descend(graph, codes))))
+        graph = kept_in_loop(merged(graph.unionByName(descend(graph, codes))))
         after = nearness(graph)
         if after - before <= LEAST_GAIN * abs(after):
             return graph
@@ -234,7 +234,7 @@ def search(graph: DataFrame, codes: DataFrame, queries: DataFrame, count: int, w
     state = queries.join(merged(first_lists(codes, count, queries)), "id").withColumn("done", F.array().cast("array<bigint>"))
     finished = []
     while True:
-        state = kept(state)
+        state = kept_in_loop(state)
         goes_on = F.size(F.array_except("ids", "done")) > 0
         finished.append(state.where(~goes_on).select("id", "ids"))
         state = state.where(goes_on)

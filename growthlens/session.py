@@ -68,6 +68,17 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def kept_in_loop(df: DataFrame) -> DataFrame:
+    """Like ``kept``, for loops that join what earlier passes left.
+
+    A checkpoint keeps the size that Spark estimated for its plan.  Joins multiply estimates, so over the
+    passes they would become numbers of many megabytes in Spark's driver.  Here the size is that of the files.
+    """
+    path = new_output_dir(df.sparkSession, "passes")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder name under the shared folder that no earlier run has used.
 

@@ -72,3 +72,13 @@ def test_the_ranges_of_the_random_orders_do_not_grow_with_the_table(spark):
     codes = spark.createDataFrame([(1, b"\0\0\0\0")], "id long, code binary")
     plan = neighbours.first_lists(codes, 100_000_000)._jdf.queryExecution().optimizedPlan().toString()
     assert int(re.search(r"RepartitionByExpression .*, (\d+)", plan).group(1)) <= 1_000
+
+
+def test_size_estimates_do_not_multiply_over_the_rounds(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 14)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(4).standard_normal((400, 16)))]
+    codes = neighbours.coded(spark.createDataFrame(rows, "id long, vector array<double>"), 10.0)
+    graph = neighbours.build_graph(codes, 400)
+    found = neighbours.search(graph, codes, codes.where("id < 20"), 400, 5)
+    for df in (graph, found):
+        assert df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**9
