@@ -1,18 +1,19 @@
 """A lasting events table that landing files are applied to, each of them once.
 
 The table is partitioned by event date.  A run applies all pending files together: it works out
-what each file changes, writes new versions of the dates that change, and leaves the files of all
-other dates as they are.  Its folder holds ordinary Parquet tables:
+what each file changes and writes only the events that change, so that its cost follows the landing
+files and not the table.  Its folder holds ordinary Parquet tables:
 
-* ``events/version=…/event_date=…``: the events of a date, as one run left them; ``received_at`` is
-  NULL for those from landing files
+* ``events/version=…/event_date=…``: the events that one run wrote; ``received_at`` is NULL for
+  those from landing files
 * ``quarantine/version=…``: rejected lines with the reason
 * ``changes/version=…``: what each file changed on each date.  It is written last, in one file, and
   publishes the run.
 
-A date's events are those of the latest published version that has changes on it.  What a run left
-that ended early is never read, so the next one starts from the same table.  Nothing is overwritten
-or deleted.  Runs on one table must not overlap.
+An event is as the latest published version that holds it has it.  Once the changes outnumber the
+events that the table started with, it is written whole, and older versions are no longer read.
+What a run left that ended early is never read, so the next one starts from the same table.  Nothing
+is overwritten or deleted.  Runs on one table must not overlap.
 """
 
 from __future__ import annotations
@@ -60,10 +61,10 @@ def changed_dates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def dates(spark: SparkSession, table_dir: str) -> DataFrame:
-    """(event_date, version, rows) of every date that has had events."""
+    """(event_date, rows) of every date that has had events."""
     last = F.max(F.struct("version", "file_name", "rows_after")).alias("last")
     return (changes(spark, table_dir).where("event_date IS NOT NULL").groupBy("event_date").agg(last)
-            .select("event_date", "last.version", F.col("last.rows_after").alias("rows")))
+            .select("event_date", F.col("last.rows_after").alias("rows")))
 
 
 def events(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -71,16 +72,28 @@ def events(spark: SparkSession, table_dir: str) -> DataFrame:
     return stored_events(spark, table_dir).drop("received_at")
 
 
-def stored_events(spark: SparkSession, table_dir: str, among: DataFrame | None = None) -> DataFrame:
-    """The events with their ``received_at``; with ``among`` (event_date) only those dates."""
-    found = dates(spark, table_dir).where("rows > 0")
-    if among is not None:
-        found = found.join(among, "event_date", "left_semi")
-    paths = [f"{table_dir}/events/version={r.version}/event_date={r.event_date}" for r in found.collect()]  # as many as dates
-    if not paths:
-        return spark.createDataFrame([], STORED_SCHEMA)
+def stored_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The events with their ``received_at``; only those that may have changed are shuffled."""
+    rows, whole = _written(spark, table_dir)
+    some, others = split_by_key(rows, rows.where(F.col("version") > whole).select("event_id").distinct())
+    return others.drop("version").unionByName(_newest(some))
+
+
+def _written(spark: SparkSession, table_dir: str) -> tuple[DataFrame, str]:
+    """Events with their ``version``, from the last one that was written whole on; and that version."""
+    published = changes(spark, table_dir).groupBy("version").agg(F.bool_or(F.col("file_name").isNull()).alias("whole")).collect()  # one per run
+    whole = max((r.version for r in published if r.whole), default="")
     schema = T.StructType(STORED_SCHEMA.fields + [T.StructField("version", T.StringType())])
-    return spark.read.schema(schema).option("basePath", f"{table_dir}/events").parquet(*paths).drop("version")
+    paths = [f"{table_dir}/events/version={r.version}" for r in published if r.version >= whole]
+    if not paths:
+        return spark.createDataFrame([], schema), whole
+    return spark.read.schema(schema).option("basePath", f"{table_dir}/events").parquet(*paths), whole
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each event as its latest version has it."""
+    latest = F.row_number().over(Window.partitionBy("event_id").orderBy(F.desc("version")))
+    return rows.withColumn("copy", latest).where("copy = 1").drop("copy", "version")
 
 
 def quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -94,31 +107,43 @@ def _new_version(spark: SparkSession, table_dir: str) -> str:
     return f"{int(last.split('-')[0]) + 1 if last else 0:08d}-{uuid.uuid4().hex}"
 
 
-def _write_dates(rows: DataFrame, table_dir: str, version: str, in_place: DataFrame | None = None) -> None:
-    """Write the events of some dates; those ``in_place`` come from files by date, so they need no shuffle."""
-    out = rebalanced(conform(rows, STORED_SCHEMA), ["event_date"])
-    if in_place is not None:
-        out = conform(in_place, STORED_SCHEMA).unionByName(out)
-    out.write.partitionBy("event_date").parquet(f"{table_dir}/events/version={version}")
+def _write_events(rows: DataFrame, table_dir: str, version: str) -> None:
+    rebalanced(conform(rows, STORED_SCHEMA), ["event_date"]).write.partitionBy("event_date").parquet(f"{table_dir}/events/version={version}")
 
 
 def _publish(rows: DataFrame, table_dir: str, version: str) -> None:
     rows.coalesce(1).write.parquet(f"{table_dir}/changes/version={version}")
 
 
+def _write_whole(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
+    """Write and publish a version that holds all events."""
+    version = _new_version(spark, table_dir)
+    _write_events(rows, table_dir, version)
+    written = _read(spark, f"{table_dir}/events/version={version}", "event_id bigint, event_date date")
+    zero = [F.lit(0).cast("bigint").alias(k) for k in _KINDS]
+    _publish(written.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_after"))
+             .select(F.lit(None).cast("string").alias("file_name"), "event_date", *zero, "rows_after"), table_dir, version)
+
+
 def create(spark: SparkSession, event_log: DataFrame, table_dir: str) -> None:
     """Start the table with the clean events of ``event_log``, unless it exists."""
     if changes(spark, table_dir).limit(1).count():
         return
-    version = _new_version(spark, table_dir)
     clean = first_received_whole(event_log).withColumn("event_date", utc_date("event_timestamp"))
     if "received_at" not in clean.columns:
         clean = clean.withColumn("received_at", F.lit(None))
-    _write_dates(clean, table_dir, version)
-    written = _read(spark, f"{table_dir}/events/version={version}", "event_id bigint, event_date date")
-    zero = [F.lit(0).cast("bigint").alias(k) for k in _KINDS]
-    _publish(written.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_after"))
-             .select(F.lit(None).cast("string").alias("file_name"), "event_date", *zero, "rows_after"), table_dir, version)
+    _write_whole(spark, clean, table_dir)
+
+
+def _write_anew_if_mostly_changes(spark: SparkSession, table_dir: str) -> None:
+    """Write the table whole if more events have been changed since it last was than it had then."""
+    log = changes(spark, table_dir)
+    whole = log.where("file_name IS NULL").agg(F.coalesce(F.max("version"), F.lit("")).alias("whole"))
+    at_start = F.when(F.col("version") == F.col("whole"), F.col("rows_after"))
+    since = F.when(F.col("version") > F.col("whole"), F.col("inserted") + F.col("replaced") + F.col("moved_in"))
+    size = log.crossJoin(F.broadcast(whole)).agg(F.sum(at_start).alias("rows"), F.sum(since).alias("changes")).first()
+    if (size.changes or 0) > (size.rows or 0):
+        _write_whole(spark, stored_events(spark, table_dir), table_dir)
 
 
 def pending_lines(spark: SparkSession, landing: DataFrame, table_dir: str, max_files: int | None = None) -> DataFrame:
@@ -161,8 +186,8 @@ def apply_files(spark: SparkSession, landing: DataFrame, table_dir: str, max_fil
      .write.parquet(f"{table_dir}/quarantine/version={version}"))
     good = lines.where("reason IS NULL")
     ids = good.select("event_id").distinct()
-    some, _ = split_by_key(events(spark, table_dir), ids)
-    steps = kept(_steps(good, some.join(ids, "event_id", "left_semi")))
+    some, _ = split_by_key(_written(spark, table_dir)[0], ids)
+    steps = kept(_steps(good, _newest(some.join(ids, "event_id", "left_semi"))))
     changed = steps.where(~F.col("event").eqNullSafe(F.col("before")))
 
     day, old_day = F.col("event.event_date"), F.col("before.event_date")
@@ -176,17 +201,14 @@ def apply_files(spark: SparkSession, landing: DataFrame, table_dir: str, max_fil
                .otherwise(F.array(effect(day, "moved_in"), effect(old_day, "moved_out"))))
     per_date = changed.select("file_name", F.inline(effects)).groupBy("file_name", "event_date").agg(*[F.sum(k).alias(k) for k in _KINDS])
     growth = F.sum(F.col("inserted") + F.col("moved_in") - F.col("moved_out")).over(Window.partitionBy("event_date").orderBy("file_name"))
-    before = dates(spark, table_dir).select("event_date", "rows")
-    report = kept(per_date.join(before, "event_date", "left").select(
+    report = kept(per_date.join(dates(spark, table_dir), "event_date", "left").select(
         "file_name", "event_date", *_KINDS, (F.coalesce("rows", none) + growth).alias("rows_after")))
 
-    touched = report.select("event_date").distinct()
-    ids_changed = changed.select("event.event_id").distinct()
     # An event may be changed by one file and confirmed by a later one; what the last file has stays.
     final = (steps.where("last").select("event.*", F.lit(None).cast("timestamp").alias("received_at"))
-             .join(ids_changed, "event_id", "left_semi"))
-    some, others = split_by_key(stored_events(spark, table_dir, touched), ids_changed)
-    _write_dates(some.join(ids_changed, "event_id", "left_anti").unionByName(final), table_dir, version, others)
+             .join(changed.select("event.event_id").distinct(), "event_id", "left_semi"))
+    _write_events(final, table_dir, version)
     unchanged = files.join(report, "file_name", "left_anti").select(
         "file_name", F.lit(None).cast("date").alias("event_date"), *[none.alias(k) for k in [*_KINDS, "rows_after"]])
     _publish(report.unionByName(unchanged), table_dir, version)
+    _write_anew_if_mostly_changes(spark, table_dir)

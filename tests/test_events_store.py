@@ -63,6 +63,30 @@ def test_what_files_change(spark, tmp_path):
     assert files_of(table) == after and report(spark, table) == want
 
 
+def test_a_file_costs_what_it_changes(spark, tmp_path):
+    table = str(tmp_path / "table")
+    events_store.create(spark, event_log(spark, [(i, f"u{i}", "s", "purchase", f"03-0{i % 3 + 1}") for i in range(90)]), table)
+    before = files_of(table)
+    events_store.apply_files(spark, lines(spark, [("a", i, str(i), "changed", "2025-03-01 00:00:00", None) for i in range(3)]), table)
+    assert spark.read.parquet(*(files_of(table).keys() - before.keys())).count() == 3
+    users = {r.event_id: r.user_id for r in events_store.events(spark, table).collect()}
+    assert users == {i: "changed" if i < 3 else f"u{i}" for i in range(90)}
+
+
+def test_a_table_of_mostly_changes_is_written_whole(spark, tmp_path):
+    table = str(tmp_path / "table")
+    events_store.create(spark, event_log(spark, [(i, f"u{i}", "s", "purchase", "03-01") for i in range(3)]), table)
+    for name in "abc":  # the second file brings the changes to four, over the three events at the start
+        new = lines(spark, [(name, i, str(i), name, "2025-03-02 00:00:00", None) for i in (1, 5)])
+        events_store.apply_files(spark, new, table)
+        rows = events_store.events(spark, table).collect()
+        assert sorted((r.event_id, r.user_id) for r in rows) == [(0, "u0"), (1, name), (2, "u2"), (5, name)]
+    whole = events_store.changes(spark, table).where("file_name IS NULL").select("version").distinct().count()
+    assert whole == 2
+    assert [r[:6] for r in report(spark, table)] == [("a", "03-01", 0, 0, 0, 1), ("a", "03-02", 1, 0, 1, 0), ("b", "03-02", 0, 2, 0, 0),
+                                                     ("c", "03-02", 0, 2, 0, 0)]
+
+
 def test_a_stopped_run_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     table = str(tmp_path / "table")
     events_store.create(spark, event_log(spark, [(1, "u1", "s", "purchase", "03-01")]), table)
