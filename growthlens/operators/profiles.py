@@ -1,12 +1,15 @@
 """One row per user with what the funnel, cohort and value reports need, so that they need not read the events.
 
-Events are first reduced to one row per visit and week, then per user and week, then per user.
-Each step adds up what the one before left, so a user with a tenth of all events is spread over
-many tasks until only their weeks are left.
+Events are first reduced to one row per visit and week (and device and country: with all texts among
+the keys, Spark adds up in hash maps and need not sort the events), then per user and week, then per
+user.  Each step adds up what the one before left, so a user with a tenth of all events is spread
+over many tasks until only their weeks are left.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,22 +21,30 @@ from growthlens.schemas import FUNNEL_STAGES, MONEY_SUM
 _COUNTS = ["page_views", "cart_adds", "checkouts", "orders"]  # in the order of the funnel stages
 
 
+def _instant(time: Column) -> Column:
+    """``time`` as a number, with room for every event_id before the next microsecond."""
+    return F.coalesce(F.unix_micros(time), F.lit(0)).cast("decimal(19,0)") * F.lit(Decimal(2 * 10**19))
+
+
 def user_profiles(events: DataFrame) -> DataFrame:
     """Per user: first and last event, cohort week, sessions, events per funnel stage, revenue, and orders by week.
 
     ``order_weeks`` has an entry for each week with an order, with its number since the cohort week.
     """
     is_purchase = F.col("event_type") == "purchase"
-    start = F.struct("event_timestamp", "event_id", "device_type", "country")
-    visits = first_received(events).groupBy("user_id", "session_id", C.week_monday("event_timestamp").alias("week")).agg(
-        F.min(start).alias("first"), F.max("event_timestamp").alias("last_event_at"),
+    week = C.week_monday("event_timestamp").alias("week")  # NULL only for events without a time
+    time = F.col("event_timestamp")
+    first_id = F.min(_instant(time) + F.col("event_id").cast("decimal(19,0)")) - _instant(F.min(time))
+    visits = first_received(events).groupBy("user_id", "session_id", week, "device_type", "country").agg(
+        F.min(time).alias("event_timestamp"), first_id.cast("bigint").alias("event_id"), F.max(time).alias("last_event_at"),
         *[F.count(F.when(F.col("event_type") == stage, 1)).alias(c) for (_, stage), c in zip(FUNNEL_STAGES, _COUNTS)],
-        F.sum(F.when(is_purchase, F.col("revenue"))).alias("revenue"))
+        C.money_sum(F.when(is_purchase, F.col("revenue"))).alias("revenue"))
     # A session that goes on into another week counts once.
     part = F.row_number().over(Window.partitionBy("user_id", "session_id").orderBy("week"))
     sums = [F.sum(c).alias(c) for c in [*_COUNTS, "revenue"]]
+    start = F.struct("event_timestamp", "event_id", "device_type", "country")
     weeks = visits.withColumn("begins", C.flag(part == 1)).groupBy("user_id", "week").agg(
-        F.min("first").alias("first"), F.max("last_event_at").alias("last_event_at"), F.sum("begins").alias("sessions"), *sums)
+        F.min(start).alias("first"), F.max("last_event_at").alias("last_event_at"), F.sum("begins").alias("sessions"), *sums)
     ordered = F.when(F.col("orders") > 0, F.struct("week", "orders", "revenue"))
     users = weeks.groupBy("user_id").agg(
         F.min("first").alias("first"), F.max("last_event_at").alias("last_event_at"), F.sum("sessions").alias("sessions"), *sums,

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from growthlens.operators import cohorts, funnel, profiles
 from growthlens.plans import jobs
 from growthlens.sources import tables
@@ -21,6 +23,23 @@ def test_profiles_of_a_small_log(spark):
     assert (b.first_device, b.sessions, b.orders, b.checkouts, b.revenue, b.order_weeks) == ("tablet", 2, 0, 1, None, [])
 
 
+def test_the_first_of_simultaneous_events_has_the_smallest_id(spark):
+    log = event_log(spark, [(event_id, user, "s", "page_view", "03-10", None, device) for event_id, user, device in [
+        (12, "a", "mobile"), (3, "a", "tablet"), (7, "a", "desktop"), (-5, "b", "tablet"), (2, "b", "mobile")]])
+    untimed = log.where("event_id = 7").selectExpr("* EXCEPT (event_timestamp, user_id)", "CAST(NULL AS timestamp) AS event_timestamp", "'c' AS user_id")
+    users = profiles.user_profiles(log.unionByName(untimed.withColumn("event_id", F.lit(20))).unionByName(log.selectExpr(
+        "* EXCEPT (event_id, user_id)", "event_id + 100 AS event_id", "'c' AS user_id"))).collect()
+    assert {r.user_id: (r.first_device, r.first_event_at is None) for r in users} == {
+        "a": ("tablet", False), "b": ("tablet", False), "c": ("desktop", True)}
+
+
+def test_events_are_added_up_without_sorting_them(spark):
+    clean = event_log(spark, [(1, "a", "s1", "page_view", "03-09")]).drop("received_at")
+    plan = profiles.user_profiles(clean)._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert " HashAggregate(" in [line for line in plan if "Aggregate(" in line][-1]
+    assert "Expand" not in funnel.kpi_overview(clean)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reports_from_profiles_equal_those_from_events(spark, odd_dir):
     log = tables.read_event_log(spark, odd_dir)
     users = profiles.user_profiles(log).cache()
